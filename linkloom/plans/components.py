@@ -74,7 +74,8 @@ SELECT v, l AS component FROM lab
 """
 
 
-def _hash_key(x: str) -> str:
+def hash_key(x: str) -> str:
+    """Hash32 of the name key of a name expression."""
     return hash32(key(x))
 
 
@@ -109,7 +110,7 @@ def component_labels_hash32(spark: SparkSession, root: str) -> DataFrame:
     return labels(spark, root, key="hash32").join(names, "v").select("name", "component")
 
 
-COMPONENT_LABELS_HASH32_SQL = _named_labels_sql(_hash_key)
+COMPONENT_LABELS_HASH32_SQL = _named_labels_sql(hash_key)
 
 
 def neighborhoods(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +136,8 @@ def hash_to_min_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters(spark, root)
 
 
-def _clusters_sql(key_expr) -> str:
+def clusters_sql(key_expr) -> str:
+    """Converged clusters ``(v, members)`` of the loop-free repost graph."""
     loop_free = f"SELECT * FROM ({_graph_sql(key_expr)}) WHERE src <> dst"
     return f"""
 WITH c AS ({components_sql(loop_free)}),
@@ -145,7 +147,7 @@ FROM c JOIN m USING (component)
 """
 
 
-HASH_TO_MIN_CLUSTERS_SQL = _clusters_sql(key)
+HASH_TO_MIN_CLUSTERS_SQL = clusters_sql(key)
 
 
 def cluster_membership(spark: SparkSession, root: str) -> DataFrame:

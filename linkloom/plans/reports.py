@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators import graph, reports
-from linkloom.plans.components import clusters, components_sql
-from linkloom.plans.sqlparts import hash32, ident, key, name, trim
+from linkloom.plans.components import clusters, components_sql, hash_key
+from linkloom.plans.sqlparts import ident, key, name, trim
 from linkloom.sources import storage
 from linkloom.sources.tables import read_table
 
@@ -191,11 +191,7 @@ def component_report_hash32(spark: SparkSession, root: str) -> DataFrame:
     return reports.component_report(report_labels(edges, state_dir), reports.degree_vertices(edges))
 
 
-def _hash_key(x: str) -> str:
-    return hash32(key(x))
-
-
-COMPONENT_REPORT_HASH32_SQL = _report_sql(False, _hash_key)
+COMPONENT_REPORT_HASH32_SQL = _report_sql(False, hash_key)
 
 
 def cluster_report(spark: SparkSession, root: str) -> DataFrame:
