@@ -26,6 +26,14 @@ from linkloom.sources import storage
 from linkloom.sources.tables import read_table
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table once and read it back, so several
+    branches of a job share it instead of recomputing it."""
+    if not storage.is_complete(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def repost_graph(reposts: DataFrame, key: str = "name") -> DataFrame:
     """Graph rows ``(src, dst, src_name, dst_name, weight)`` of every repost
     row whose trimmed names are both non-blank."""
@@ -82,12 +90,20 @@ def hash_key(x: str) -> str:
 CONNECTED_COMPONENTS_SQL = components_sql(_graph_sql())
 
 
+def named_labels(reposts: DataFrame, key: str = "name", state_dir: str | None = None) -> DataFrame:
+    """``(name, component)`` for every vertex of the graph of repost rows,
+    each vertex named by its smallest trimmed spelling."""
+    spark = reposts.sparkSession
+    state_dir = state_dir or storage.new_state_dir(spark, "labels")
+    edges = stage(repost_graph(reposts, key), f"{state_dir}/edges")
+    lab = graph.connected_components(edges.select("src", "dst"), f"{state_dir}/components")
+    return lab.join(vertex_names(edges), "v").select("name", "component")
+
+
 def component_labels(spark: SparkSession, root: str) -> DataFrame:
     """One ``(name, component)`` per account of the repost graph, named by
     its smallest spelling."""
-    reposts = read_table(spark, root, "reposts")
-    names = vertex_names(repost_graph(reposts))
-    return labels(spark, root).join(names, "v").select("name", "component")
+    return named_labels(read_table(spark, root, "reposts"))
 
 
 def _named_labels_sql(key_expr) -> str:
@@ -105,9 +121,7 @@ COMPONENT_LABELS_SQL = _named_labels_sql(key)
 
 def component_labels_hash32(spark: SparkSession, root: str) -> DataFrame:
     """Component labels keyed by 32-bit name hashes: ``(name, component)``."""
-    reposts = read_table(spark, root, "reposts")
-    names = vertex_names(repost_graph(reposts, "hash32"))
-    return labels(spark, root, key="hash32").join(names, "v").select("name", "component")
+    return named_labels(read_table(spark, root, "reposts"), key="hash32")
 
 
 COMPONENT_LABELS_HASH32_SQL = _named_labels_sql(hash_key)

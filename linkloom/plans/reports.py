@@ -15,20 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators import graph, reports
-from linkloom.plans.components import clusters, components_sql, hash_key
+from linkloom.plans.components import clusters, components_sql, hash_key, stage
 from linkloom.plans.sqlparts import ident, key, name, trim
 from linkloom.sources import storage
 from linkloom.sources.tables import read_table
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate table once and read it back, so several
-    branches of a job share it instead of recomputing it."""
-    if not storage.is_complete(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def staged_report_edges(reposts: DataFrame, state_dir: str, key_mode: str = "name") -> DataFrame:
     """Keyed report graph rows, written under ``state_dir``."""
     return stage(reports.report_edges(reposts, key_mode), f"{state_dir}/edges")

@@ -18,7 +18,8 @@ from linkloom.plans import components
 from linkloom.plans.cleaning import MERGED_ACCOUNTS_SQL
 from linkloom.plans.components import clusters_sql, hash_key
 from linkloom.plans.reports import COMPONENT_REPORT_BY_POSTS_SQL
-from linkloom.plans.reports import report_labels, staged_report_edges, stage
+from linkloom.plans.components import stage
+from linkloom.plans.reports import report_labels, staged_report_edges
 from linkloom.sources import storage, textio
 from linkloom.sources.tables import read_table
 
@@ -127,16 +128,23 @@ FROM ({COMPONENT_REPORT_BY_POSTS_SQL})
 """
 
 
-def raw_to_component_report(spark: SparkSession, root: str) -> DataFrame:
-    """Raw vertex and edge lines to the posts-weighted component report in
-    one job: parse in drop mode, merge, recover ids, report."""
-    state_dir = storage.new_state_dir(spark, "raw-to-report")
-    accounts = textio.read_vertex_lines(read_table(spark, root, "account_lines"), on_error="drop")
-    edges = textio.read_edge_lines(read_table(spark, root, "repost_lines"), on_error="drop")
+def workflow_report(accounts: DataFrame, reposts: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """The whole workflow on typed account and repost rows: merge both,
+    recover ids by name, and report components weighted by posts."""
+    spark = accounts.sparkSession
+    state_dir = state_dir or storage.new_state_dir(spark, "workflow")
     merged_accounts = stage(clean.merge_repeated_accounts(accounts), f"{state_dir}/accounts")
-    merged_edges = clean.merge_repeated_reposts(edges)
+    merged_edges = clean.merge_repeated_reposts(reposts)
     recovered = stage(identity.recover_ids(merged_edges, merged_accounts), f"{state_dir}/recovered")
     report_rows = staged_report_edges(recovered, state_dir)
     vertices = reports.posts_vertices(report_rows, merged_accounts)
     return reports.component_report(report_labels(report_rows, state_dir), vertices)
 
+
+def raw_to_component_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw vertex and edge lines to the posts-weighted component report in
+    one job: parse in drop mode, merge, recover ids, report."""
+    accounts = textio.read_vertex_lines(read_table(spark, root, "account_lines"), on_error="drop")
+    edges = textio.read_edge_lines(read_table(spark, root, "repost_lines"), on_error="drop")
+    return workflow_report(accounts, edges)
+
