@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,6 +118,13 @@ def _same_set(a: DataFrame, b: DataFrame, cols: list[str]) -> bool:
 
 
 def _run_rounds(spark, state_dir: str, seed, step, cols: list[str], max_iter: int, what: str) -> DataFrame:
+    """Run ``step`` from ``seed`` to a fixed point, one stored table per round.
+
+    ``step(current, held)`` returns the next state; intermediate results it
+    persists go into ``held`` and are released once the round is written.
+    Resumes after the last completed round under ``state_dir``; the marker
+    ``_CONVERGED`` records the round at which the state stopped changing.
+    """
     done = storage.read_text(spark, f"{state_dir}/_CONVERGED")
     if done is not None:
         return spark.read.parquet(_round_path(state_dir, int(done)))
@@ -130,7 +138,10 @@ def _run_rounds(spark, state_dir: str, seed, step, cols: list[str], max_iter: in
     while True:
         if last >= max_iter:
             raise NotConvergedError(f"{what} did not converge within {max_iter} rounds")
-        nxt = _write_round(step(current), state_dir, last + 1)
+        held: list[DataFrame] = []
+        nxt = _write_round(step(current, held), state_dir, last + 1)
+        for df in held:
+            df.unpersist()
         last += 1
         if _same_set(current, nxt, cols):
             storage.write_text(spark, f"{state_dir}/_CONVERGED", str(last))
@@ -174,6 +185,15 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
 
 
+def _star_round(e: DataFrame, held: list) -> DataFrame:
+    """One large-star step then one small-star step. The large-star result
+    feeds three branches of the small star, so it is kept for the round
+    instead of being recomputed for each."""
+    large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(large)
+    return _small_star(large)
+
+
 def connected_components(
     edges: DataFrame, state_dir: str | None = None, max_iter: int = DEFAULT_MAX_ITER
 ) -> DataFrame:
@@ -193,7 +213,7 @@ def connected_components(
         spark,
         state_dir,
         seed=lambda: _star_seed(edges),
-        step=lambda e: _small_star(_large_star(e)),
+        step=_star_round,
         cols=["hi", "lo"],
         max_iter=max_iter,
         what="connected components",
@@ -237,7 +257,7 @@ def hash_to_min_rows(
         spark,
         state_dir,
         seed=lambda: neighborhoods(edges),
-        step=_hash_to_min_step,
+        step=lambda state, held: _hash_to_min_step(state),
         cols=["v", "member"],
         max_iter=max_iter,
         what="hash-to-min clusters",

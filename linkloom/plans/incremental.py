@@ -52,14 +52,23 @@ def _batch(spark: SparkSession, staged: str, batch_id: str) -> DataFrame:
     return spark.read.parquet(staged).where(F.col("batch") == batch_id).drop("batch")
 
 
-def daily_repost_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def _pending(table: VersionedTable, batches: list[str], max_batches: int | None) -> list[str]:
+    done = set(table.merged_batches())
+    todo = [b for b in batches if b not in done]
+    return todo if max_batches is None else todo[:max_batches]
+
+
+def daily_repost_upsert(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_batches: int | None = None
+) -> DataFrame:
     """The merged repost table after upserting every day's crawl in order;
-    it equals a full merge of all rows."""
+    it equals a full merge of all rows. ``max_batches`` limits how many
+    unmerged days one run merges; the next run goes on from there."""
     state_dir = state_dir or storage.new_state_dir(spark, "daily-upsert")
     batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
     table = VersionedTable(spark, f"{state_dir}/table")
     current = table.current()
-    for batch_id in batches:
+    for batch_id in _pending(table, batches, max_batches):
         current = table.merge(
             batch_id,
             lambda b=batch_id: clean.drop_blank_reposts(_batch(spark, f"{state_dir}/input", b)),
@@ -83,14 +92,17 @@ def upsert_roster_into_accounts(spark: SparkSession, root: str, state_dir: str |
     )
 
 
-def incremental_component_labels(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def incremental_component_labels(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_batches: int | None = None
+) -> DataFrame:
     """Component labels kept current as each day's reposts arrive; the final
-    labels equal a full computation."""
+    labels equal a full computation. ``max_batches`` limits how many
+    unmerged days one run merges."""
     state_dir = state_dir or storage.new_state_dir(spark, "incremental-labels")
     batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
     table = VersionedTable(spark, f"{state_dir}/labels")
     current = table.current()
-    for batch_id in batches:
+    for batch_id in _pending(table, batches, max_batches):
         edges = repost_graph(_batch(spark, f"{state_dir}/input", batch_id))
 
         def combine(stored, batch, b=batch_id):
