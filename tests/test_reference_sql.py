@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from linkloom.plans import cleaning, components, identity, incremental, quality, reports, streams, textjobs
+from linkloom.plans import analytics, cleaning, components, identity, incremental, quality, reports, streams, textjobs
 from tests.conftest import duck_views
 from tests.helpers import diff, same_rows
 
@@ -53,6 +53,8 @@ SINGLE_PASS = [
     (streams, "stream_daily_repost_volume", None),
     (streams, "stream_hourly_top_targets", None),
     (streams, "stream_unresolved_accounts", None),
+    (analytics, "mutual_reposts", None),
+    (analytics, "account_repost_degrees", None),
 ]
 
 ITERATIVE = [
