@@ -194,6 +194,52 @@ def _star_round(e: DataFrame, held: list) -> DataFrame:
     return _small_star(large)
 
 
+_INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
+
+
+def _vertex_ids(edges: DataFrame, state_dir: str) -> DataFrame:
+    """The stored vertex dictionary ``(v, id)`` of a run.
+
+    Integer keys are their own ids. Other keys get bigint ids that increase
+    with the key: the vertices are range-partitioned and sorted by key
+    before ``monotonically_increasing_id``, so the smallest id of a component
+    is its smallest key. Rounds then shuffle and aggregate 8-byte ids with
+    hash aggregation instead of long names. The dictionary is written once
+    per run, so ids stay fixed when a run resumes.
+    """
+    spark = edges.sparkSession
+    path = f"{state_dir}/vertices"
+    if not storage.is_complete(spark, path):
+        vertices = graph_vertices(edges)
+        if dict(edges.dtypes)["src"] in _INTEGRAL_TYPES:
+            vertices = vertices.withColumn("id", F.col("v").cast("bigint"))
+        else:
+            vertices = vertices.repartitionByRange("v").sortWithinPartitions("v").withColumn(
+                "id", F.monotonically_increasing_id()
+            )
+        vertices.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _to_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` rewritten to dictionary ids."""
+    if dict(edges.dtypes)["src"] in _INTEGRAL_TYPES:
+        return edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
+    src = ids.select(F.col("v").alias("src"), F.col("id").alias("src_id"))
+    dst = ids.select(F.col("v").alias("dst"), F.col("id").alias("dst_id"))
+    return edges.select("src", "dst").join(src, "src").join(dst, "dst").select(
+        F.col("src_id").alias("src"), F.col("dst_id").alias("dst")
+    )
+
+
+def _from_ids(rows: DataFrame, ids: DataFrame, columns) -> DataFrame:
+    """Replace id columns of ``rows`` by the keys they stand for."""
+    for c in columns:
+        mapping = ids.select(F.col("id").alias(c), F.col("v").alias(f"_{c}_key"))
+        rows = rows.join(mapping, c).drop(c).withColumnRenamed(f"_{c}_key", c)
+    return rows
+
+
 def connected_components(
     edges: DataFrame, state_dir: str | None = None, max_iter: int = DEFAULT_MAX_ITER
 ) -> DataFrame:
@@ -205,21 +251,23 @@ def connected_components(
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "components")
-    vertices_path = f"{state_dir}/vertices"
-    if not storage.is_complete(spark, vertices_path):
-        graph_vertices(edges).write.mode("overwrite").parquet(vertices_path)
-    vertices = spark.read.parquet(vertices_path)
+    ids = _vertex_ids(edges, state_dir)
+    id_edges = _to_ids(edges, ids)
     stars = _run_rounds(
         spark,
         state_dir,
-        seed=lambda: _star_seed(edges),
+        seed=lambda: _star_seed(id_edges),
         step=_star_round,
         cols=["hi", "lo"],
         max_iter=max_iter,
         what="connected components",
     )
-    root = _smallest_lower_neighbour(stars).withColumnRenamed("hi", "v")
-    return vertices.join(root, "v", "left").select("v", F.coalesce("m", "v").alias("component"))
+    root = _smallest_lower_neighbour(stars).withColumnRenamed("hi", "id")
+    labelled = ids.join(root, "id", "left").select("v", F.coalesce("m", "id").alias("component"))
+    key_type = dict(edges.dtypes)["src"]
+    if key_type in _INTEGRAL_TYPES:
+        return labelled.select("v", F.col("component").cast(key_type).alias("component"))
+    return _from_ids(labelled, ids, ["component"])
 
 
 # --------------------------------------------------------------------------
@@ -253,15 +301,22 @@ def hash_to_min_rows(
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "clusters")
-    return _run_rounds(
+    ids = _vertex_ids(edges, state_dir)
+    id_edges = _to_ids(edges, ids)
+    rows = _run_rounds(
         spark,
         state_dir,
-        seed=lambda: neighborhoods(edges),
+        seed=lambda: neighborhoods(id_edges),
         step=lambda state, held: _hash_to_min_step(state),
         cols=["v", "member"],
         max_iter=max_iter,
         what="hash-to-min clusters",
     )
+    if dict(edges.dtypes)["src"] in _INTEGRAL_TYPES:
+        key_type = dict(edges.dtypes)["src"]
+        return rows.select(F.col("v").cast(key_type).alias("v"), F.col("member").cast(key_type).alias("member"))
+    decoded = _from_ids(rows.withColumnRenamed("v", "vid").withColumnRenamed("member", "mid"), ids, ["vid", "mid"])
+    return decoded.select(F.col("vid").alias("v"), F.col("mid").alias("member"))
 
 
 def hash_to_min_clusters(
