@@ -128,16 +128,25 @@ FROM ({COMPONENT_REPORT_BY_POSTS_SQL})
 """
 
 
-def workflow_report(accounts: DataFrame, reposts: DataFrame, state_dir: str | None = None) -> DataFrame:
+def workflow_report(
+    accounts: DataFrame, reposts: DataFrame, state_dir: str | None = None, weights: str = "posts"
+) -> DataFrame:
     """The whole workflow on typed account and repost rows: merge both,
-    recover ids by name, and report components weighted by posts."""
+    recover ids by name, and report components weighted by the merged
+    accounts' posts (``weights="posts"``) or by weighted degree
+    (``weights="degree"``)."""
+    if weights not in ("posts", "degree"):
+        raise ValueError(f"weights must be 'posts' or 'degree', got {weights!r}")
     spark = accounts.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "workflow")
     merged_accounts = stage(clean.merge_repeated_accounts(accounts), f"{state_dir}/accounts")
     merged_edges = clean.merge_repeated_reposts(reposts)
     recovered = stage(identity.recover_ids(merged_edges, merged_accounts), f"{state_dir}/recovered")
     report_rows = staged_report_edges(recovered, state_dir)
-    vertices = reports.posts_vertices(report_rows, merged_accounts)
+    if weights == "posts":
+        vertices = reports.posts_vertices(report_rows, merged_accounts)
+    else:
+        vertices = reports.degree_vertices(report_rows)
     return reports.component_report(report_labels(report_rows, state_dir), vertices)
 
 

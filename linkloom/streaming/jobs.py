@@ -80,11 +80,6 @@ def read_changelog(spark: SparkSession, out_dir: str, keys, schema: str) -> Data
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def _run(updates: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    query = start_changelog(updates, out_dir, checkpoint_dir)
-    query.awaitTermination()
-
-
 # --------------------------------------------------------------------------
 # Aggregating streams
 # --------------------------------------------------------------------------
