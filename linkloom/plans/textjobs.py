@@ -115,9 +115,10 @@ def export_report_single_file(spark: SparkSession, root: str) -> DataFrame:
     report = reports.component_report(report_labels(edges, state_dir), vertices)
     report = stage(report, f"{state_dir}/report")
     textio.check_writable(report.select(F.explode("members.name").alias("name")), ["name"])
-    target = f"{state_dir}/report.txt"
-    textio.export_single_file(reports.report_line(report), target, order_by=["size", "component"])
-    return textio.read_single_file_lines(spark, target)
+    lines = reports.report_line(report).select("size", "component", "line")
+    textio.export_single_file(lines, f"{state_dir}/report.txt", order_by=["size", "component"])
+    numbered = textio.number_in_order(lines, ["size", "component"], f"{state_dir}/numbered")
+    return numbered.select("line_no", "line")
 
 
 EXPORT_REPORT_SINGLE_FILE_SQL = f"""

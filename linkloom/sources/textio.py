@@ -195,12 +195,30 @@ def export_single_file(lines: DataFrame, path: str, order_by=None) -> None:
     fs.delete(parts_path, True)
 
 
-def read_single_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of one text file with their 1-based ``line_no`` in file order."""
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos")
+def number_in_order(df: DataFrame, order_by, staging_path: str) -> DataFrame:
+    """Add a 1-based ``line_no`` in the order of ``order_by``, computed in
+    parallel: rows are range-partitioned and numbered inside their
+    partition, and each partition's offset comes from a table with one row
+    per partition. The partitioned rows are written to ``staging_path``
+    first, so every later step sees the same partitions."""
+    spark = df.sparkSession
+    order = [F.col(c) for c in order_by]
+    local = Window.partitionBy("_part").orderBy(*order)
+    parted = (
+        df.repartitionByRange(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.row_number().over(local))
+    )
+    parted.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = staged.join(F.broadcast(offsets), "_part")
+    return numbered.select(
+        (F.col("_offset") + F.col("_pos")).cast("bigint").alias("line_no"),
+        *[c for c in df.columns],
     )
-    return raw.select(F.row_number().over(Window.orderBy("_pos")).cast("bigint").alias("line_no"), "line")
 
 
 # --------------------------------------------------------------------------

@@ -77,8 +77,8 @@ def test_single_file_keeps_order_and_refuses_existing_target(spark, scratch):
     textio.export_single_file(df.select("line", "id"), target, order_by=["id"])
     assert Path(target).is_file()
     assert Path(target).read_text().splitlines() == [str(i) for i in range(5000)]
-    numbered = textio.read_single_file_lines(spark, target).orderBy("line_no").collect()
-    assert [(r.line_no, r.line) for r in numbered[:3]] == [(1, "0"), (2, "1"), (3, "2")]
+    numbered = textio.number_in_order(df.repartition(5), ["id"], f"{scratch}/numbered").collect()
+    assert sorted((r.line_no, r.line) for r in numbered) == [(i + 1, str(i)) for i in range(5000)]
     with pytest.raises(FileExistsError):
         textio.export_single_file(df.select("line"), target)
 
