@@ -18,8 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
+from linkloom import session as sessions
 from linkloom.plans import jobs
 
 JOBS = {
@@ -44,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     func, low, high = JOBS[args.job]
     if not low <= len(args.paths) <= high:
         parser.error(f"{args.job} takes {low} to {high} paths, got {len(args.paths)}")
-    spark = SparkSession.builder.appName(f"linkloom {args.job}").getOrCreate()
+    spark = sessions.session(f"linkloom {args.job}")
     try:
         kwargs = {"state_dir": args.state_dir} if args.state_dir and args.job in ("report", "labels", "clusters", "raw-to-report") else {}
         func(spark, *args.paths, **kwargs)

@@ -175,3 +175,50 @@ def test_uncleaned_blank_names_join_components(spark, scratch):
     edges = identity.key_reposts(textio.read_edge_lines(lines(spark, ["k1,1,a,0,,1", "k2,2,b,0,,1"])))
     labels = graph.connected_components(edges.select("src", "dst"), f"{scratch}/cc")
     assert labels.select("component").distinct().count() == 1
+
+
+def test_hash_keys_merge_colliding_names(spark, scratch):
+    # "an" and "c0" share a 32-bit hash, so hash-keyed jobs join them.
+    rows = ["k1,1,x,2,an,1", "k2,3,c0,4,y,1"]
+    edges = textio.read_edge_lines(lines(spark, rows))
+    by_name = graph.connected_components(repost_graph(edges).select("src", "dst"), f"{scratch}/n")
+    by_hash = graph.connected_components(repost_graph(edges, "hash32").select("src", "dst"), f"{scratch}/h")
+    assert by_name.select("component").distinct().count() == 2
+    assert by_hash.select("component").distinct().count() == 1
+
+
+def test_root_cluster_with_id_zero(spark):
+    clusters = spark.createDataFrame([(0, [0, 5]), (5, [0])], "v bigint, members array<bigint>")
+    got = sorted((r.v, r.component) for r in graph.cluster_membership(clusters).collect())
+    assert got == [(0, 0), (5, 0)]
+
+
+def test_repeated_vertex_line_counts_once_by_posts_and_twice_in_cluster_report(spark, scratch):
+    accounts = textio.read_vertex_lines(lines(spark, ["1,Ann,2", "1,Ann,2", "2,Bo,1"]))
+    reposts = textio.read_edge_lines(lines(spark, ["k1,1,Ann,2,Bo,1"]))
+    edges = reports.report_edges(reposts)
+    labels = graph.connected_components(edges.select("src", "dst"), f"{scratch}/cc")
+    by_posts = reports.component_report(labels, reports.posts_vertices(edges, accounts))
+    assert report_lines(by_posts) == ["2,3,Ann:2,Bo:1"]
+    membership = graph.cluster_membership(graph.hash_to_min_clusters(edges.select("src", "dst"), f"{scratch}/h"))
+    assert report_lines(reports.cluster_report(membership, reports.cluster_member_vertices(reposts, accounts))) == [
+        "2,Ann:4,Bo:1"
+    ]
+
+
+def test_hot_target_account_holds_a_third_of_rows(spark, scratch):
+    # A made-up graph in which one account is the target of a third of all rows.
+    spokes = [f"k{i},{i},u{i:05d},0,Hub,1" for i in range(3000)]
+    pairs = [f"p{i},{i},u{i:05d},0,u{i + 1:05d},2" for i in range(0, 6000, 2)]
+    loners = [f"q{i},0,w{i:05d},0,z{i:05d},3" for i in range(3000)]
+    edges = textio.read_edge_lines(lines(spark, spokes + pairs + loners)).repartition(8)
+    accounts = textio.read_vertex_lines(lines(spark, ["9,hub,5", "1,u00001,1"]))
+    merged = clean.merge_repeated_reposts(edges)
+    recovered = identity.recover_ids(merged, clean.merge_repeated_accounts(accounts))
+    assert recovered.count() == 9000
+    assert recovered.where("dst_name = 'Hub'").select("dst_id").distinct().collect()[0][0] == "9"
+    labels = graph.connected_components(repost_graph(edges).select("src", "dst"), f"{scratch}/cc")
+    sizes = sorted((r["count"] for r in labels.groupBy("component").count().collect()), reverse=True)
+    # The hub, its 3000 sources (paired among themselves); the 1500 pairs past
+    # u02999 and the 3000 lone pairs are components of two.
+    assert sizes[0] == 3001 and sizes[1:] == [2] * 4500
