@@ -17,9 +17,10 @@ lists so that no component is ever gathered into one task while iterating:
 
 Each round is written as a Parquet table under ``state_dir``. That cuts the
 lineage, survives the loss of executors, and lets a stopped run resume from
-the last completed round. A round's result is compared with the previous one
-as a set, never by counts alone; a run that has not converged after
-``max_iter`` rounds fails.
+the last completed round. Each round's row count is observed while it is
+written; when it differs from the previous round's the state has changed,
+and when it is equal the two rounds are compared exactly as sets, never by
+counts alone. A run that has not converged after ``max_iter`` rounds fails.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linkloom.sources import storage
@@ -104,10 +105,13 @@ def _last_complete_round(spark, state_dir: str) -> int | None:
     return None
 
 
-def _write_round(df: DataFrame, state_dir: str, r: int) -> DataFrame:
+def _write_round(df: DataFrame, state_dir: str, r: int) -> tuple[DataFrame, int]:
+    """Store round ``r`` and return it read back with its row count, which
+    is observed during the write instead of by a second job."""
     path = _round_path(state_dir, r)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    rows = Observation(f"round-{r}")
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), rows.get["n"]
 
 
 def _same_set(a: DataFrame, b: DataFrame, cols: list[str]) -> bool:
@@ -130,24 +134,25 @@ def _run_rounds(spark, state_dir: str, seed, step, cols: list[str], max_iter: in
         return spark.read.parquet(_round_path(state_dir, int(done)))
     last = _last_complete_round(spark, state_dir)
     if last is None:
-        current = _write_round(seed(), state_dir, 0)
+        current, n_current = _write_round(seed(), state_dir, 0)
         last = 0
     else:
         current = spark.read.parquet(_round_path(state_dir, last))
+        n_current = current.count()
         LOG.info("%s: resuming after round %d", what, last)
     while True:
         if last >= max_iter:
             raise NotConvergedError(f"{what} did not converge within {max_iter} rounds")
         held: list[DataFrame] = []
-        nxt = _write_round(step(current, held), state_dir, last + 1)
+        nxt, n_next = _write_round(step(current, held), state_dir, last + 1)
         for df in held:
             df.unpersist()
         last += 1
-        if _same_set(current, nxt, cols):
+        if n_next == n_current and _same_set(current, nxt, cols):
             storage.write_text(spark, f"{state_dir}/_CONVERGED", str(last))
             LOG.info("%s: converged after %d rounds", what, last)
             return nxt
-        current = nxt
+        current, n_current = nxt, n_next
 
 
 # --------------------------------------------------------------------------
