@@ -18,9 +18,12 @@ lists so that no component is ever gathered into one task while iterating:
 Each round is written as a Parquet table under ``state_dir``. That cuts the
 lineage, survives the loss of executors, and lets a stopped run resume from
 the last completed round. Each round's row count is observed while it is
-written; when it differs from the previous round's the state has changed,
-and when it is equal the two rounds are compared exactly as sets, never by
-counts alone. A run that has not converged after ``max_iter`` rounds fails.
+written; when it differs from the previous round's the state has changed.
+When it is equal, an exact test decides, never the counts alone: for
+components, whether the round is already a forest of stars around each
+component's smallest vertex (the fixed point, found without waiting for a
+repeated round); for Hash-to-Min, whether the two rounds are equal as sets.
+A run that has not converged after ``max_iter`` rounds fails.
 """
 
 from __future__ import annotations
@@ -121,11 +124,25 @@ def _same_set(a: DataFrame, b: DataFrame, cols: list[str]) -> bool:
     return mismatched.isEmpty()
 
 
-def _run_rounds(spark, state_dir: str, seed, step, cols: list[str], max_iter: int, what: str) -> DataFrame:
+def _is_star_forest(e: DataFrame) -> bool:
+    """Whether duplicate-free ``(hi, lo)`` links form stars: every ``hi`` has
+    exactly one ``lo`` and no ``lo`` is itself a ``hi``. Each star is then
+    centred on its smallest vertex and another round changes nothing. One
+    shuffle, with map-side combining, so a hot centre is not one task."""
+    ends = e.select(F.col("hi").alias("v"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
+        e.select(F.col("lo").alias("v"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
+    )
+    per_vertex = ends.groupBy("v").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
+    return per_vertex.where((F.col("h") > 1) | ((F.col("h") == 1) & (F.col("l") == 1))).isEmpty()
+
+
+def _run_rounds(spark, state_dir: str, seed, step, converged, max_iter: int, what: str) -> DataFrame:
     """Run ``step`` from ``seed`` to a fixed point, one stored table per round.
 
     ``step(current, held)`` returns the next state; intermediate results it
     persists go into ``held`` and are released once the round is written.
+    ``converged(previous, latest)`` is the exact fixed-point test, asked only
+    when both rounds have the same number of rows.
     Resumes after the last completed round under ``state_dir``; the marker
     ``_CONVERGED`` records the round at which the state stopped changing.
     """
@@ -148,7 +165,7 @@ def _run_rounds(spark, state_dir: str, seed, step, cols: list[str], max_iter: in
         for df in held:
             df.unpersist()
         last += 1
-        if n_next == n_current and _same_set(current, nxt, cols):
+        if n_next == n_current and converged(current, nxt):
             storage.write_text(spark, f"{state_dir}/_CONVERGED", str(last))
             LOG.info("%s: converged after %d rounds", what, last)
             return nxt
@@ -263,7 +280,7 @@ def connected_components(
         state_dir,
         seed=lambda: _star_seed(id_edges),
         step=_star_round,
-        cols=["hi", "lo"],
+        converged=lambda previous, latest: _is_star_forest(latest),
         max_iter=max_iter,
         what="connected components",
     )
@@ -313,7 +330,7 @@ def hash_to_min_rows(
         state_dir,
         seed=lambda: neighborhoods(id_edges),
         step=lambda state, held: _hash_to_min_step(state),
-        cols=["v", "member"],
+        converged=lambda previous, latest: _same_set(previous, latest, ["v", "member"]),
         max_iter=max_iter,
         what="hash-to-min clusters",
     )

@@ -116,6 +116,36 @@ def test_stops_after_max_rounds_and_resumes(spark, scratch):
     assert again == resumed
 
 
+@pytest.mark.parametrize(
+    ("links", "is_star"),
+    [
+        ([(2, 1), (3, 1), (9, 5)], True),
+        ([], True),
+        ([(3, 1), (3, 2)], False),
+        ([(2, 1), (3, 2)], False),
+    ],
+    ids=["stars", "empty", "two-centres", "chain"],
+)
+def test_star_forest_is_the_fixed_point_test(spark, links, is_star):
+    assert graph._is_star_forest(spark.createDataFrame(links, "hi bigint, lo bigint")) is is_star
+
+
+def test_stops_at_the_first_star_round_with_a_repeated_count(spark, scratch):
+    rng = random.Random(5)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(350)]
+    state = f"{scratch}/cc"
+    got = labels_of(graph.connected_components(edge_df(spark, edges, "bigint"), state))
+    assert got == union_find_labels(edges)
+    last = int(Path(state, "_CONVERGED").read_text())
+    rounds = {r: spark.read.parquet(f"{state}/round-{r:05d}") for r in range(last + 1)}
+    assert graph._is_star_forest(rounds[last])
+    assert rounds[last].count() == rounds[last - 1].count()
+    earlier = [
+        r for r in range(1, last) if graph._is_star_forest(rounds[r]) and rounds[r].count() == rounds[r - 1].count()
+    ]
+    assert earlier == []
+
+
 def test_independent_of_direction_and_repeats(spark, scratch):
     edges = [("x", "y"), ("y", "z"), ("q", "r")]
     flipped = [(b, a) for a, b in edges] + edges
