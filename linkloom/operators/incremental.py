@@ -26,7 +26,12 @@ MERGED_ACCOUNT_COLUMNS = ("id", "name", "posts")
 def upsert_reposts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge cleaned, non-blank repost rows into a merged repost table:
     new keys are inserted, existing keys add the batch weight and keep the
-    smaller endpoint tuple."""
+    smaller endpoint tuple.
+
+    When the stored table is bucketed on ``edge_key`` and the batch is
+    hash-partitioned the same way, the union keeps that partitioning and the
+    merge runs without moving the stored table.
+    """
     rows = batch.select(*MERGED_REPOST_COLUMNS)
     if stored is not None:
         rows = stored.select(*MERGED_REPOST_COLUMNS).unionByName(rows)

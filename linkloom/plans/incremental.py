@@ -63,15 +63,21 @@ def daily_repost_upsert(
 ) -> DataFrame:
     """The merged repost table after upserting every day's crawl in order;
     it equals a full merge of all rows. ``max_batches`` limits how many
-    unmerged days one run merges; the next run goes on from there."""
+    unmerged days one run merges; the next run goes on from there.
+
+    The stored table is bucketed on ``edge_key``. Each day is merged by key
+    on its own first, with map-side combining, so a key repeated in a third
+    of a day's rows is collapsed before any shuffle; then at most one row per
+    key is partitioned like the stored buckets and merged into them.
+    """
     state_dir = state_dir or storage.new_state_dir(spark, "daily-upsert")
     batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
-    table = VersionedTable(spark, f"{state_dir}/table")
+    table = VersionedTable(spark, f"{state_dir}/table", bucket_key="edge_key")
     current = table.current()
     for batch_id in _pending(table, batches, max_batches):
         current = table.merge(
             batch_id,
-            lambda b=batch_id: clean.drop_blank_reposts(_batch(spark, f"{state_dir}/input", b)),
+            lambda b=batch_id: clean.merge_reposts(clean.drop_blank_reposts(_batch(spark, f"{state_dir}/input", b))),
             incremental.upsert_reposts,
         )
     return current

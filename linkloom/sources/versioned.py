@@ -10,23 +10,84 @@ table's folder, committed by Spark's ``_SUCCESS`` marker, so:
   with the first batch that has none.
 
 The folder must be on shared storage; versions are plain Parquet tables.
+
+A table merged by key can be kept bucketed on that key. Each version is then
+also an external bucketed table in the session catalog over its own folder,
+and each batch is handed to the merge hash-partitioned on the key into the
+same number of partitions. The stored table is read already partitioned
+like the batch, so a merge shuffles only the batch, never the stored table.
+The bucket count is fixed by the first version (default
+``spark.sql.shuffle.partitions``) and recorded in the folder; a resumed run
+registers the stored versions again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.sources import storage
 
+BUCKETS_MARKER = "_BUCKETS"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
 class VersionedTable:
-    """Versions of one table under ``path``."""
+    """Versions of one table under ``path``, optionally bucketed on
+    ``bucket_key`` into ``buckets`` buckets."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bucket_key: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.bucket_key = bucket_key
+        self.buckets = buckets
+        self._fixed_buckets: int | None = None
+
+    def _bucket_count(self) -> int:
+        if self._fixed_buckets is None:
+            recorded = storage.read_text(self.spark, f"{self.path}/{BUCKETS_MARKER}")
+            if recorded is None:
+                recorded = str(self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+                storage.write_text(self.spark, f"{self.path}/{BUCKETS_MARKER}", recorded)
+            self._fixed_buckets = int(recorded)
+        return self._fixed_buckets
+
+    @staticmethod
+    def _table_name(folder: str) -> str:
+        return "versioned_" + hashlib.sha1(folder.encode("utf-8")).hexdigest()[:20]
+
+    def _open(self, folder: str) -> DataFrame:
+        if self.bucket_key is None:
+            return self.spark.read.parquet(folder)
+        name = self._table_name(folder)
+        if not self.spark.catalog.tableExists(name):
+            schema = self.spark.read.parquet(folder).schema
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                f"CLUSTERED BY ({self.bucket_key}) INTO {self._bucket_count()} BUCKETS "
+                f"LOCATION {_sql_text(folder)}"
+            )
+        return self.spark.table(name)
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        if self.bucket_key is None:
+            df.write.mode("overwrite").parquet(folder)
+            return
+        name = self._table_name(folder)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        (
+            df.write.bucketBy(self._bucket_count(), self.bucket_key)
+            .option("path", folder)
+            .mode("overwrite")
+            .format("parquet")
+            .saveAsTable(name)
+        )
 
     def _versions(self) -> list[tuple[int, str, str]]:
         found = []
@@ -48,12 +109,14 @@ class VersionedTable:
         versions = self._versions()
         if not versions:
             return None
-        return self.spark.read.parquet(versions[-1][2])
+        return self._open(versions[-1][2])
 
     def merge(self, batch_id: str, batch: Callable[[], DataFrame], combine: Callable) -> DataFrame:
         """Merge one batch unless it is already merged; return the table.
 
-        ``combine(current_or_None, batch_df)`` returns the new table.
+        ``combine(current_or_None, batch_df)`` returns the new table. For a
+        bucketed table ``batch_df`` is hash-partitioned on the bucket key into
+        the bucket count.
         """
         if "-" in batch_id or "/" in batch_id:
             raise ValueError(f"batch id must not contain '-' or '/': {batch_id!r}")
@@ -63,5 +126,8 @@ class VersionedTable:
         seq = versions[-1][0] + 1 if versions else 0
         previous = self.current()
         out = f"{self.path}/v-{seq:05d}-{batch_id}"
-        combine(previous, batch()).write.mode("overwrite").parquet(out)
-        return self.spark.read.parquet(out)
+        rows = batch()
+        if self.bucket_key is not None:
+            rows = rows.repartition(self._bucket_count(), self.bucket_key)
+        self._write(combine(previous, rows), out)
+        return self._open(out)

@@ -13,7 +13,7 @@ from pathlib import Path
 import pytest
 
 from linkloom.operators import clean
-from linkloom.operators.incremental import upsert_accounts
+from linkloom.operators.incremental import upsert_accounts, upsert_reposts
 from linkloom.plans import incremental
 from linkloom.plans.components import labels as full_labels
 from linkloom.sources.versioned import VersionedTable
@@ -58,6 +58,41 @@ def test_daily_upsert_resumes_and_equals_full_merge(spark, root, scratch):
     assert rows(again) == rows(expected)
 
 
+def _forget_stored_versions(spark):
+    """Drop the catalog entries of stored versions, as a new session would
+    start without them; the version folders stay."""
+    for t in spark.catalog.listTables():
+        if t.name.startswith("versioned_"):
+            spark.sql(f"DROP TABLE {t.name}")
+
+
+def test_daily_upsert_resumes_with_an_empty_catalog(spark, root, scratch):
+    state = f"{scratch}/upsert"
+    incremental.daily_repost_upsert(spark, root, state, max_batches=2)
+    _forget_stored_versions(spark)
+    final = incremental.daily_repost_upsert(spark, root, state)
+    expected = clean.merge_repeated_reposts(spark.read.parquet(f"{root}/reposts.parquet"))
+    assert rows(final) == rows(expected)
+
+
+def test_bucketed_merge_shuffles_only_the_batch(spark, root, scratch, capsys):
+    state = f"{scratch}/upsert"
+    incremental.daily_repost_upsert(spark, root, state)
+    table = VersionedTable(spark, f"{state}/table", bucket_key="edge_key")
+    plans = []
+
+    def combine(stored, batch):
+        merged = upsert_reposts(stored, batch)
+        plans.append(merged)
+        return merged
+
+    table.merge("again", lambda: clean.drop_blank_reposts(spark.read.parquet(f"{root}/reposts.parquet")), combine)
+    plans[0].explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+
+
 def test_incremental_labels_resume_and_equal_full_labels(spark, root, scratch):
     state = f"{scratch}/labels"
     incremental.incremental_component_labels(spark, root, state, max_batches=1)
