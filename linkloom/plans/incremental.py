@@ -85,17 +85,20 @@ def daily_repost_upsert(
 
 def upsert_roster_into_accounts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The merged account table with the second account list upserted into
-    it by id; it equals merging both lists at once."""
+    it by id; it equals merging both lists at once.
+
+    Each list is merged by id on its own first (so the many rows of the
+    unknown id ``"0"`` collapse before any shuffle), and the stored table is
+    bucketed on ``id``, so merging the second list does not move the first.
+    """
     state_dir = state_dir or storage.new_state_dir(spark, "roster-upsert")
-    table = VersionedTable(spark, f"{state_dir}/table")
-    table.merge(
-        "accounts", lambda: clean.drop_blank_accounts(read_table(spark, root, "accounts")), incremental.upsert_accounts
-    )
-    return table.merge(
-        "roster",
-        lambda: clean.drop_blank_accounts(read_table(spark, root, "account_roster")),
-        incremental.upsert_accounts,
-    )
+    table = VersionedTable(spark, f"{state_dir}/table", bucket_key="id")
+
+    def merged_list(name: str) -> DataFrame:
+        return clean.merge_accounts(clean.drop_blank_accounts(read_table(spark, root, name)))
+
+    table.merge("accounts", lambda: merged_list("accounts"), incremental.upsert_accounts)
+    return table.merge("roster", lambda: merged_list("account_roster"), incremental.upsert_accounts)
 
 
 def incremental_component_labels(
