@@ -59,7 +59,11 @@ def _pending(table: VersionedTable, batches: list[str], max_batches: int | None)
 
 
 def daily_repost_upsert(
-    spark: SparkSession, root: str, state_dir: str | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    root: str,
+    state_dir: str | None = None,
+    max_batches: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The merged repost table after upserting every day's crawl in order;
     it equals a full merge of all rows. ``max_batches`` limits how many
@@ -69,10 +73,14 @@ def daily_repost_upsert(
     on its own first, with map-side combining, so a key repeated in a third
     of a day's rows is collapsed before any shuffle; then at most one row per
     key is partitioned like the stored buckets and merged into them.
+    ``buckets`` fixes the bucket count when the table is first written
+    (default ``spark.sql.shuffle.partitions``); size it so that one bucket of
+    the merged table fits a task, as for shuffle partitions. Later runs keep
+    the recorded count.
     """
     state_dir = state_dir or storage.new_state_dir(spark, "daily-upsert")
     batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
-    table = VersionedTable(spark, f"{state_dir}/table", bucket_key="edge_key")
+    table = VersionedTable(spark, f"{state_dir}/table", bucket_key="edge_key", buckets=buckets)
     current = table.current()
     for batch_id in _pending(table, batches, max_batches):
         current = table.merge(
@@ -83,16 +91,19 @@ def daily_repost_upsert(
     return current
 
 
-def upsert_roster_into_accounts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def upsert_roster_into_accounts(
+    spark: SparkSession, root: str, state_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """The merged account table with the second account list upserted into
     it by id; it equals merging both lists at once.
 
     Each list is merged by id on its own first (so the many rows of the
     unknown id ``"0"`` collapse before any shuffle), and the stored table is
-    bucketed on ``id``, so merging the second list does not move the first.
+    bucketed on ``id`` (``buckets`` as in ``daily_repost_upsert``), so
+    merging the second list does not move the first.
     """
     state_dir = state_dir or storage.new_state_dir(spark, "roster-upsert")
-    table = VersionedTable(spark, f"{state_dir}/table", bucket_key="id")
+    table = VersionedTable(spark, f"{state_dir}/table", bucket_key="id", buckets=buckets)
 
     def merged_list(name: str) -> DataFrame:
         return clean.merge_accounts(clean.drop_blank_accounts(read_table(spark, root, name)))

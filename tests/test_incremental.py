@@ -75,6 +75,15 @@ def test_daily_upsert_resumes_with_an_empty_catalog(spark, root, scratch):
     assert rows(final) == rows(expected)
 
 
+def test_bucket_count_is_fixed_by_the_first_version(spark, root, scratch):
+    state = f"{scratch}/upsert"
+    incremental.daily_repost_upsert(spark, root, state, max_batches=1, buckets=3)
+    final = incremental.daily_repost_upsert(spark, root, state, buckets=7)
+    assert Path(state, "table", "_BUCKETS").read_text() == "3"
+    expected = clean.merge_repeated_reposts(spark.read.parquet(f"{root}/reposts.parquet"))
+    assert rows(final) == rows(expected)
+
+
 def test_bucketed_merge_shuffles_only_the_batch(spark, root, scratch, capsys):
     state = f"{scratch}/upsert"
     incremental.daily_repost_upsert(spark, root, state)
