@@ -84,6 +84,19 @@ def test_bucket_count_is_fixed_by_the_first_version(spark, root, scratch):
     assert rows(final) == rows(expected)
 
 
+def test_bucketed_merge_replaces_a_version_left_half_written(spark, root, scratch):
+    state = f"{scratch}/upsert"
+    incremental.daily_repost_upsert(spark, root, state, max_batches=1)
+    half = Path(state, "table", "v-00001-20260301")
+    spark.range(3).write.parquet(str(half))
+    (half / "_SUCCESS").unlink()
+    _forget_stored_versions(spark)
+    final = incremental.daily_repost_upsert(spark, root, state)
+    expected = clean.merge_repeated_reposts(spark.read.parquet(f"{root}/reposts.parquet"))
+    assert rows(final) == rows(expected)
+    assert VersionedTable(spark, f"{state}/table").merged_batches()[:2] == ["undated", "20260301"]
+
+
 def test_bucketed_merge_shuffles_only_the_batch(spark, root, scratch, capsys):
     state = f"{scratch}/upsert"
     incremental.daily_repost_upsert(spark, root, state)
