@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.sources import storage
 
@@ -24,6 +25,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def computed_once(column: Column) -> Column:
+    """A costly column that Spark must not copy into the filters and lambdas
+    above it, where it would be computed again for every use. A condition that
+    depends on the row's place holds it where it stands."""
+    return F.when(F.monotonically_increasing_id() >= 0, column)
+
+
 def map_batches(df: DataFrame, schema: str, rows: Callable[..., Iterator[tuple]], *columns: str) -> DataFrame:
     """Apply ``rows`` to the named columns of every Arrow batch.
 

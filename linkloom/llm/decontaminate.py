@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.llm.common import computed_once
+
 #: Word offsets that each seed compares. Together they find every run of 15
 #: words in which two words were replaced.
 SEEDS = ((0, 1, 2, 4, 9, 10, 11), (0, 1, 2, 5, 6, 8, 9), (0, 1, 3, 5, 6, 7, 8))
@@ -29,7 +31,7 @@ BLOCK_ROWS = 500_000
 def _words(text: str) -> Column:
     """Lower-cased runs of letters and digits."""
     spaced = F.btrim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    return F.split(spaced, " ", -1)
+    return computed_once(F.split(spaced, " ", -1))
 
 
 def _seeded(rows: DataFrame, *keep: str) -> DataFrame:

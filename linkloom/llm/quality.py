@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.common import SPACE
+from linkloom.llm.common import SPACE, computed_once
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -92,7 +92,7 @@ def measurements(docs: DataFrame, *keep: str) -> DataFrame:
         lambda a, i: F.struct(i.alias("last"), (a["n"] + F.least(F.lit(3), i - a["last"])).alias("n")),
         lambda a: a["n"],
     )
-    return starts.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint")).drop("windows")
+    return starts.withColumn("n_repeat_words", computed_once(F.coalesce(covered, F.lit(0)).cast("bigint"))).drop("windows")
 
 
 def ledger(docs: DataFrame, *keep: str) -> DataFrame:
