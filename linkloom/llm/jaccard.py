@@ -29,6 +29,8 @@ from linkloom.operators.graph import connected_components
 COUNTED = 0.3
 #: No set above this size enumerates subsets, whatever its lists cost.
 MAX_SMALL = 19
+#: Words of 64 bits in a sketch.
+SKETCH = 8
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -38,6 +40,14 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(words, len(hashes)))) if len(hashes) else hashes
 
 
+def _sketch(shingles: np.ndarray) -> list[int]:
+    """A bit for each of 512 hash classes: whether the set has an odd number of
+    its shingles. Two sketches differ in no more bits than the sets do in
+    shingles, which rules pairs out exactly."""
+    odd = np.bincount(shingles & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _spare(size: Column | int, percent: int):
     """Shingles that a set can have alone and still be similar to another."""
     if isinstance(size, int):
@@ -137,17 +147,17 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         for doc_id, text, alone in zip(doc_ids, rows, isolated, strict=True):
             shingles = shingle_set(text, words).view(np.int64)
             linked = len(shingles) and doc_id is not None and not alone
-            yield doc_id, len(shingles), shingles.tolist() if linked else None
+            yield doc_id, len(shingles), shingles.tolist() if linked else None, _sketch(shingles) if linked else None
 
     marked = texts.join(_isolated(known, words, percent).hint("shuffle_hash"), "doc_id", "left")
-    schema = "doc_id bigint, size int, shingles array<bigint>"
+    schema = "doc_id bigint, size int, shingles array<bigint>, sketch array<bigint>"
     every = stored(map_batches(marked, schema, sets_of, "doc_id", "text", "isolated"), "shingle-sets")
 
     keyed = every.where("shingles IS NOT NULL").withColumn("same", F.sha2(F.to_binary(F.array_join("shingles", ","), F.lit("utf-8")), 256))
     equal = stored(keyed.groupBy("same").agg(F.min("doc_id").alias("first")), "shingle-equal")
     members = keyed.join(equal, "same")
     sets = stored(
-        members.where("doc_id = first").dropDuplicates(["doc_id", "same"]).select("doc_id", "size", "shingles"), "shingle-distinct"
+        members.where("doc_id = first").dropDuplicates(["doc_id", "same"]).select("doc_id", "size", "shingles", "sketch"), "shingle-distinct"
     )
     equal_links = members.where("doc_id != first").select(F.col("first").alias("src"), F.col("doc_id").alias("dst"))
 
@@ -169,10 +179,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     length = _spare(F.col("size"), percent) + 1 - alone
     prefixes = stored(
         ranked.where(length > 0)
-        .select("doc_id", "size", F.slice("shared", F.lit(1), length).alias("prefix"))
+        .select("doc_id", "size", F.size("shared").alias("n_shared"), F.slice("shared", F.lit(1), length).alias("prefix"))
         .select(
             "doc_id",
             "size",
+            "n_shared",
             F.aggregate("prefix", F.lit(0).cast("bigint"), lambda a, x: a + x["n"]).alias("scan"),
             F.transform("prefix", lambda x: x["key"]).alias("prefix"),
         ),
@@ -194,12 +205,19 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     grouped = stored(
         keys.join(ends.select("key", "subset"), ["key", "subset"], "left_semi")
         .join(group.select(F.col("v").alias("doc_id"), "component"), "doc_id", "left")
-        .join(prefixes.select("doc_id", "prefix"), "doc_id", "left")
+        .join(prefixes.select("doc_id", "prefix", "n_shared"), "doc_id", "left")
+        .join(sets.select("doc_id", "sketch"), "doc_id")
         .withColumn("component", F.coalesce("component", "doc_id")),
         "shingle-groups",
     )
     a, b = grouped.alias("a"), grouped.alias("b")
     first_met = F.col("a.subset") | (F.get(F.array_intersect("a.prefix", "b.prefix"), F.lit(0)) == F.col("a.key"))
+    both = F.col("a.size") + F.col("b.size")
+    common = F.least("a.n_shared", "b.n_shared")
+    enough = F.col("a.subset") | ((100 + percent) * common >= percent * both)
+    apart = sum(
+        (F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0)
+    )
     rest = a.join(
         b,
         (F.col("a.key") == F.col("b.key"))
@@ -207,6 +225,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         & (F.col("a.doc_id") < F.col("b.doc_id"))
         & (F.col("a.component") != F.col("b.component"))
         & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+        & enough
+        & ((100 + percent) * apart <= (100 - percent) * both)
         & first_met,
     )
     pairs = rest.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
