@@ -17,7 +17,7 @@ lists so that no component is ever gathered into one task while iterating:
 
 Each round is written as a Parquet table under ``state_dir``. That cuts the
 lineage, survives the loss of executors, and lets a stopped run resume from
-the last completed round. Each round's row count is observed while it is
+the last completed round; a state folder of another input is refused. Each round's row count is observed while it is
 written; when it differs from the previous round's the state has changed.
 When it is equal, an exact test decides, never the counts alone: for
 components, whether the round is already a forest of stars around each
@@ -273,6 +273,7 @@ def connected_components(
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "components")
+    storage.check_input(edges.select("src", "dst"), f"{state_dir}/_INPUT")
     ids = _vertex_ids(edges, state_dir)
     id_edges = _to_ids(edges, ids)
     stars = _run_rounds(
@@ -323,6 +324,7 @@ def hash_to_min_rows(
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "clusters")
+    storage.check_input(edges.select("src", "dst"), f"{state_dir}/_INPUT")
     ids = _vertex_ids(edges, state_dir)
     id_edges = _to_ids(edges, ids)
     rows = _run_rounds(

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import clean_name
-from linkloom.operators.clean import distinct_reposts
+from linkloom.functions.text import clean_name, trim_field
 from linkloom.operators.identity import vertex_key
 from linkloom.sources.tables import trimmed_accounts
 
@@ -27,8 +26,17 @@ MEMBER_TYPE = "array<struct<name:string,weight:bigint>>"
 
 def report_edges(reposts: DataFrame, key: str = "name") -> DataFrame:
     """Graph rows of the reports: distinct trimmed repost records with both
-    names non-blank, keyed at both ends, spellings kept."""
-    rows = distinct_reposts(reposts).where((F.col("src_name") != "") & (F.col("dst_name") != ""))
+    names non-blank, keyed at both ends, spellings kept. A NULL id is not the
+    unknown id ``"0"``: such records differ."""
+    trimmed = reposts.select(
+        trim_field("edge_key").alias("edge_key"),
+        trim_field("src_id").alias("src_id"),
+        clean_name("src_name").alias("src_name"),
+        trim_field("dst_id").alias("dst_id"),
+        clean_name("dst_name").alias("dst_name"),
+        "weight",
+    )
+    rows = trimmed.distinct().where((F.col("src_name") != "") & (F.col("dst_name") != ""))
     return rows.select(
         vertex_key("src_name", key).alias("src"),
         vertex_key("dst_name", key).alias("dst"),

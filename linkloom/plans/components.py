@@ -28,7 +28,9 @@ from linkloom.sources.tables import read_table
 
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table once and read it back, so several
-    branches of a job share it instead of recomputing it."""
+    branches of a job share it instead of recomputing it. A table that was
+    written from another input is refused."""
+    storage.check_input(df, f"{path}.input")
     if not storage.is_complete(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

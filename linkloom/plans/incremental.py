@@ -1,9 +1,9 @@
 """Incremental jobs: upsert daily crawls and keep labels current.
 
 Batches are the UTC calendar days of ``crawled_at`` in day order, with the
-rows that have no crawl time merged first as their own batch. The input is
-first staged once, partitioned by day, so every batch reads only its own
-partition. Results are stored after each batch (see
+rows that have no crawl time merged first as their own batch. Input files are
+staged once, partitioned by day, so every batch reads only its own partition;
+files that arrive later are staged and merged by the next run. Results are stored after each batch (see
 ``sources.versioned``): re-running a merged batch changes nothing, and a
 stopped run resumes with the first unmerged batch when called again with the
 same ``state_dir``.
@@ -11,6 +11,8 @@ same ``state_dir``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,22 +36,41 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def stage_daily(reposts: DataFrame, path: str) -> list[str]:
-    """Write repost rows partitioned by UTC day once; return the batch ids
-    in merge order (the undated batch first)."""
+    """Write the repost files that are new since the last call, partitioned by
+    UTC day, as one load; return all batch ids in merge order (loads in order,
+    the undated batch of each first).
+
+    Later days and late rows of merged days come in a later load and so are
+    batches of their own. A file that changed after it was staged is refused,
+    since its rows may be merged already.
+    """
     spark = reposts.sparkSession
-    if not storage.is_complete(spark, path):
-        staged = reposts.withColumn("batch", F.coalesce(utc_day("crawled_at"), F.lit(NO_DAY)))
-        staged.write.mode("overwrite").partitionBy("batch").parquet(path)
-    days = [
-        name.split("=", 1)[1]
-        for name in storage.list_children(spark, path)
-        if name.startswith("batch=")
-    ]
-    return sorted(days, key=lambda d: (d != NO_DAY, d))
+    stamps, known, loads = storage.file_stamps(reposts), {}, 0
+    while (record := storage.read_text(spark, f"{path}/files-{loads:05d}")) is not None:
+        known |= json.loads(record)
+        loads += 1
+    changed = [f for f, stamp in stamps.items() if known.get(f, stamp) != stamp]
+    if changed:
+        raise ValueError(f"{changed[0]} changed after it was merged; use a new state folder")
+    fresh = {f: stamp for f, stamp in stamps.items() if f not in known}
+    if fresh:
+        rows = spark.read.schema(reposts.schema).parquet(*fresh)
+        staged = rows.withColumn("batch", F.coalesce(utc_day("crawled_at"), F.lit(NO_DAY)))
+        staged.write.mode("overwrite").partitionBy("batch").parquet(f"{path}/load-{loads:05d}")
+        storage.write_text(spark, f"{path}/files-{loads:05d}", json.dumps(fresh))
+        loads += 1
+    batches = []
+    for load in range(loads):
+        names = storage.list_children(spark, f"{path}/load-{load:05d}")
+        days = [name.split("=", 1)[1] for name in names if name.startswith("batch=")]
+        later = f"+{load:05d}" if load else ""
+        batches += [day + later for day in sorted(days, key=lambda d: (d != NO_DAY, d))]
+    return batches
 
 
 def _batch(spark: SparkSession, staged: str, batch_id: str) -> DataFrame:
-    return spark.read.parquet(staged).where(F.col("batch") == batch_id).drop("batch")
+    day, _, load = batch_id.partition("+")
+    return spark.read.parquet(f"{staged}/load-{load or '00000'}").where(F.col("batch") == day).drop("batch")
 
 
 def _pending(table: VersionedTable, batches: list[str], max_batches: int | None) -> list[str]:

@@ -102,8 +102,8 @@ def component_report_job(
 
 def diff_names_job(spark: SparkSession, a_path: str, b_path: str, output_path: str) -> None:
     """Write ``name,code`` lines reconciling two vertex files' names."""
-    a = textio.read_vertex_lines(textio.read_lines(spark, a_path), "drop")
-    b = textio.read_vertex_lines(textio.read_lines(spark, b_path), "drop")
+    a = textio.read_vertex_names(textio.read_lines(spark, a_path))
+    b = textio.read_vertex_names(textio.read_lines(spark, b_path))
     _deliver(reconcile.diff_names(a, b), output_path, ["name", "code"])
 
 

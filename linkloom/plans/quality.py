@@ -22,7 +22,7 @@ from linkloom.sources.tables import read_table
 
 
 def _flag(c: Column) -> Column:
-    return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+    return F.count_if(c)
 
 
 def _repeats(df: DataFrame, cols, rule: str) -> DataFrame:

@@ -32,8 +32,8 @@ def report_labels(edges: DataFrame, state_dir: str) -> DataFrame:
 
 
 def _report_edges_sql(key_expr=key) -> str:
-    rows = f"""SELECT DISTINCT {trim('edge_key')} AS edge_key, {ident('src_id')} AS src_id,
-       {name('src_name')} AS src_name, {ident('dst_id')} AS dst_id, {name('dst_name')} AS dst_name, weight
+    rows = f"""SELECT DISTINCT {trim('edge_key')} AS edge_key, {trim('src_id')} AS src_id,
+       {name('src_name')} AS src_name, {trim('dst_id')} AS dst_id, {name('dst_name')} AS dst_name, weight
 FROM reposts"""
     return f"""
 SELECT {key_expr('src_name')} AS src, {key_expr('dst_name')} AS dst, weight, src_name, dst_name

@@ -1,6 +1,7 @@
 """Streaming jobs run to completion over a dataset folder's repost files.
 
-Each function starts the streaming job on the folder's ``reposts`` file with
+Each function starts the streaming job on the folder's ``reposts`` table, a
+single file or a folder of part files, with
 an ``availableNow`` trigger, waits until every available row is processed,
 and returns the job's current result. In production the same jobs run with
 a processing-time trigger on a landing folder (see ``streaming.jobs``).
@@ -14,13 +15,16 @@ from linkloom.plans.cleaning import MERGED_REPOSTS_SQL
 from linkloom.plans.components import CONNECTED_COMPONENTS_SQL
 from linkloom.plans.sqlparts import ident, key, name, trim
 from linkloom.sources import storage
-from linkloom.sources.tables import read_table
+from linkloom.sources.tables import read_table, table_path
 from linkloom.streaming import jobs
 
 REPOSTS_FILE = "reposts.parquet"
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
+    table = table_path(root, "reposts")
+    if storage.is_folder(spark, table):
+        return jobs.read_repost_stream(spark, table)
     return jobs.read_repost_stream(spark, root, REPOSTS_FILE)
 
 

@@ -10,9 +10,11 @@ cluster supports works (HDFS, object stores, local paths in tests).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -35,6 +37,40 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path exists and is a folder."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def file_stamps(df: DataFrame) -> dict[str, str]:
+    """The files that ``df`` reads, each with its size and change time."""
+    stamps = {}
+    for path in df.inputFiles():
+        fs, p = _fs_and_path(df.sparkSession, path)
+        status = fs.getFileStatus(p)
+        stamps[path] = f"{status.getLen()}/{status.getModificationTime()}"
+    return stamps
+
+
+def check_input(df: DataFrame, marker: str) -> None:
+    """Tie a stored result to its input. The first call records in ``marker``
+    what ``df`` reads; a later call with another input fails, so that a state
+    folder never answers for data it has not seen."""
+    stamps = file_stamps(df)
+    if stamps:
+        content = repr(sorted(stamps.items()))
+    else:
+        sums = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns)))
+        content = repr(tuple(sums.first()))
+    mark = hashlib.sha256(content.encode("utf-8")).hexdigest()
+    known = read_text(df.sparkSession, marker)
+    if known is None:
+        write_text(df.sparkSession, marker, mark)
+    elif known != mark:
+        raise ValueError(f"{marker.rsplit('/', 1)[0]} holds the state of another input; use a new state folder")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty if it is absent."""
     fs, p = _fs_and_path(spark, path)

@@ -99,6 +99,11 @@ def read_vertex_lines(lines: DataFrame, on_error: str = "fail", column: str = "l
     return _apply_mode(_judged_vertices(lines, column), VERTEX_FIELDS, on_error, "vertex")
 
 
+def read_vertex_names(lines: DataFrame, column: str = "line") -> DataFrame:
+    """The ``name`` of every vertex line that has one, whatever its count."""
+    return _judged_vertices(lines, column).where(F.col("name").isNotNull()).select("name")
+
+
 def read_edge_lines(lines: DataFrame, on_error: str = "fail", column: str = "line") -> DataFrame:
     """Typed repost rows from raw edge lines; ``weight`` is NULL when a name
     is blank and the count does not parse."""

@@ -31,7 +31,6 @@ REPOSTS_SCHEMA = (
     "edge_key string, src_id string, src_name string, dst_id string, dst_name string, "
     "weight bigint, crawled_at timestamp"
 )
-DAY_LATENESS = "5 days"
 EPOCH_COLUMN = "_epoch"
 
 
@@ -114,11 +113,11 @@ def _utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def daily_volume_updates(stream: DataFrame, lateness: str = DAY_LATENESS) -> DataFrame:
-    """Per UTC day and edge key, row count and weight so far. A day's state
-    is finalized and dropped once the watermark, the latest crawl time seen
-    minus ``lateness``, passes the end of the day."""
-    dated = stream.where(F.col("crawled_at").isNotNull()).withWatermark("crawled_at", lateness)
+def daily_volume_updates(stream: DataFrame) -> DataFrame:
+    """Per UTC day and edge key, row count and weight so far. There is no
+    watermark: a row counts in its day however late it comes, and the state
+    keeps one row per day and edge key."""
+    dated = stream.where(F.col("crawled_at").isNotNull())
     per_key = dated.groupBy(F.window("crawled_at", "1 day").alias("w"), trim_field("edge_key").alias("edge_key")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.coalesce("weight", F.lit(0))).cast("bigint").alias("weight")
     )
@@ -223,7 +222,8 @@ def flag_late_rows(
     start = F.timestamp_micros(F.lit(seen_before).cast("bigint"))
     latest = F.greatest(start, F.col("_prior_blocks"), F.col("_prior_rows"))
     lag = F.unix_micros("crawled_at") - F.unix_micros(latest)
-    flagged = scanned.select(
+    late = scanned.where(-lag > max_lag_seconds * 1_000_000)
+    return late.select(
         trim_field("edge_key").alias("edge_key"),
         clean_name("src_name").alias("src_name"),
         clean_name("dst_name").alias("dst_name"),
@@ -233,7 +233,6 @@ def flag_late_rows(
         F.col("_file").alias("file"),
         F.col("_row").alias("row_index"),
     )
-    return flagged.where(F.col("behind_seconds") > max_lag_seconds)
 
 
 def start_late_rows(
