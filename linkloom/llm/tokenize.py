@@ -30,7 +30,7 @@ _MARKS = r"[!-&(-/:-@\[-`{-~]"
 WORD = re.compile(f"( ?[{_LETTERS}]+)({_MARKS}*)")
 
 #: Chunks kept in each of the two generations.
-GENERATION = 400_000
+GENERATION = 1_000_000
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
 
