@@ -34,6 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.skew import lookup_side
 from linkloom.sources import storage
 
 LOG = logging.getLogger(__name__)
@@ -194,13 +195,13 @@ def _large_star(e: DataFrame) -> DataFrame:
     """Link every vertex to the smallest neighbour of each smaller neighbour:
     each edge ``(hi, lo)`` becomes ``(hi, m(lo))``, where ``m(u)`` is the
     smallest of ``u`` and its neighbours."""
-    m = _smallest_lower_neighbour(e).withColumnRenamed("hi", "lo")
+    m = lookup_side(_smallest_lower_neighbour(e).withColumnRenamed("hi", "lo"))
     return e.join(m, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link each vertex and its smaller neighbours to the smallest of them."""
-    m = _smallest_lower_neighbour(e)
+    m = lookup_side(_smallest_lower_neighbour(e))
     spokes = e.join(m, "hi").where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo")
     )
@@ -216,6 +217,17 @@ def _star_round(e: DataFrame, held: list) -> DataFrame:
     return _small_star(large)
 
 
+def _stored_links(edges: DataFrame, state_dir: str) -> DataFrame:
+    """The distinct ``(src, dst)`` pairs of a run, written once: the vertex
+    dictionary and the first round then read neither the source again nor
+    its repeated rows."""
+    spark = edges.sparkSession
+    path = f"{state_dir}/links"
+    if not storage.is_complete(spark, path):
+        edges.select("src", "dst").distinct().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 _INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
 
 
@@ -274,6 +286,7 @@ def connected_components(
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "components")
     storage.check_input(edges.select("src", "dst"), f"{state_dir}/_INPUT")
+    edges = _stored_links(edges, state_dir)
     ids = _vertex_ids(edges, state_dir)
     id_edges = _to_ids(edges, ids)
     stars = _run_rounds(
@@ -301,7 +314,7 @@ def connected_components(
 def _hash_to_min_step(state: DataFrame) -> DataFrame:
     """Each vertex sends its cluster to the cluster's minimum and that
     minimum to every member; the new cluster is the union received."""
-    lo = state.groupBy("v").agg(F.min("member").alias("lo"))
+    lo = lookup_side(state.groupBy("v").agg(F.min("member").alias("lo")))
     sent = state.join(lo, "v").select(
         F.inline(
             F.array(
@@ -325,6 +338,7 @@ def hash_to_min_rows(
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "clusters")
     storage.check_input(edges.select("src", "dst"), f"{state_dir}/_INPUT")
+    edges = _stored_links(edges, state_dir)
     ids = _vertex_ids(edges, state_dir)
     id_edges = _to_ids(edges, ids)
     rows = _run_rounds(
@@ -376,8 +390,8 @@ def component_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
     ``(component, vertex_count, src, dst)`` with the true vertex count."""
     pairs = edges.select("src", "dst").distinct()
     src_labels = labels.select(F.col("v").alias("src"), "component")
-    counts = component_sizes(labels).withColumnRenamed("size", "vertex_count")
-    return pairs.join(src_labels, "src").join(counts, "component").select(
+    counts = lookup_side(component_sizes(labels).withColumnRenamed("size", "vertex_count"))
+    return pairs.join(lookup_side(src_labels), "src").join(counts, "component").select(
         "component", "vertex_count", "src", "dst"
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.hashing import hash32
 from linkloom.functions.text import UNKNOWN_ID, name_key, trim_field
+from linkloom.operators.skew import lookup_side
 from linkloom.sources.tables import clean_reposts
 
 KEY_MODES = ("name", "hash32")
@@ -84,6 +85,7 @@ def account_id_lookup(accounts: DataFrame, on: Column, key_name: str = "v") -> D
 
 def _rewrite_ends(edges: DataFrame, entries: DataFrame) -> DataFrame:
     """Replace both endpoints of keyed edges with the entries of their keys."""
+    entries = lookup_side(entries)
     src = entries.select(
         F.col("v").alias("src"), F.col("id").alias("new_src_id"), F.col("name").alias("new_src_name")
     )
@@ -153,7 +155,7 @@ def fill_missing_ids(merged_edges: DataFrame, merged_accounts: DataFrame) -> Dat
     A known id is never changed; an unknown one takes the smallest id of the
     accounts with exactly that name, preferring known ids, or stays ``"0"``.
     """
-    lookup = account_id_lookup(merged_accounts, F.col("name"), key_name="lookup_name")
+    lookup = lookup_side(account_id_lookup(merged_accounts, F.col("name"), key_name="lookup_name"))
     src = lookup.select(F.col("lookup_name").alias("src_name"), F.col("found_id").alias("found_src"))
     dst = lookup.select(F.col("lookup_name").alias("dst_name"), F.col("found_id").alias("found_dst"))
 

@@ -117,7 +117,10 @@ def export_report_single_file(spark: SparkSession, root: str) -> DataFrame:
     textio.check_writable(report.select(F.explode("members.name").alias("name")), ["name"])
     lines = reports.report_line(report).select("size", "component", "line")
     textio.export_single_file(lines, f"{state_dir}/report.txt", order_by=["size", "component"])
-    numbered = textio.number_in_order(lines, ["size", "component"], f"{state_dir}/numbered")
+    written = textio.read_lines(spark, f"{state_dir}/report.txt").select(
+        "line", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    )
+    numbered = textio.number_in_order(written, ["block", "row"], f"{state_dir}/numbered")
     return numbered.select("line_no", "line")
 
 

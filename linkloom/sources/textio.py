@@ -181,15 +181,15 @@ def export_single_file(lines: DataFrame, path: str, order_by=None) -> None:
     """Deliver a ``line`` column as exactly one text file at ``path``, in
     the order of ``order_by`` when given.
 
-    The sort runs in parallel; only the final write is one task, because one
-    file has one writer. Fails if ``path`` exists.
+    One file has one writer, so a single task sorts the lines, spilling to disk
+    where they exceed its memory, and writes them. Fails if ``path`` exists.
     """
     spark = lines.sparkSession
     if storage.exists(spark, path):
         raise FileExistsError(path)
-    ordered = lines.orderBy(*order_by) if order_by else lines
+    ordered = lines.repartition(1).sortWithinPartitions(*order_by) if order_by else lines.coalesce(1)
     parts = f"{path}.parts-{uuid.uuid4().hex}"
-    ordered.select("line").coalesce(1).write.mode("errorifexists").text(parts)
+    ordered.select("line").write.mode("errorifexists").text(parts)
     fs, parts_path = storage._fs_and_path(spark, parts)
     files = [s.getPath() for s in fs.listStatus(parts_path) if s.getPath().getName().startswith("part-")]
     if len(files) != 1:
