@@ -8,6 +8,10 @@ result as one text file next to it (``<output>.csv``) or as the report file
 itself. The intended order is merge accounts, merge reposts, recover ids,
 then report; ``raw_to_report_job`` runs that sequence in one Spark job.
 
+``on_error="drop"`` skips lines that do not parse instead of stopping at the
+first. ``key`` says how accounts are told apart: by name key or by its 32-bit
+hash.
+
 Iterative jobs take an optional ``state_dir`` on shared storage; calling a
 job again with the same ``state_dir`` resumes from its last completed round.
 """
@@ -18,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import clean, graph, identity, reconcile, reports
-from linkloom.plans.components import repost_graph
+from linkloom.plans.components import named_labels, repost_graph
 from linkloom.plans.reports import report_labels, stage, staged_report_edges
 from linkloom.sources import storage, textio
 
 SINGLE_FILE_SUFFIX = ".csv"
+EDGE_COLUMNS = ["edge_key", "src_id", "src_name", "dst_id", "dst_name", "weight"]
 
 
 def _vertices(spark: SparkSession, path: str, on_error: str) -> DataFrame:
@@ -33,15 +38,23 @@ def _edges(spark: SparkSession, path: str, on_error: str) -> DataFrame:
     return textio.read_edge_lines(textio.read_lines(spark, path), on_error)
 
 
-def _deliver(df: DataFrame, output_path: str, columns, order_by=None) -> None:
-    """Part files under ``output_path`` plus one file ``output_path.csv``."""
-    spark = df.sparkSession
+def _check_new(spark: SparkSession, output_path: str) -> None:
     for target in (output_path, output_path + SINGLE_FILE_SUFFIX):
         if storage.exists(spark, target):
             raise FileExistsError(target)
-    textio.write_lines(df, output_path, columns)
+
+
+def _join_parts(spark: SparkSession, output_path: str) -> None:
+    """Deliver the written part files as one sorted file ``output_path.csv``."""
     lines = textio.read_lines(spark, output_path)
-    textio.export_single_file(lines, output_path + SINGLE_FILE_SUFFIX, order_by=order_by or ["line"])
+    textio.export_single_file(lines, output_path + SINGLE_FILE_SUFFIX, order_by=["line"])
+
+
+def _deliver(df: DataFrame, output_path: str, columns) -> None:
+    """Part files under ``output_path`` plus one file ``output_path.csv``."""
+    _check_new(df.sparkSession, output_path)
+    textio.write_lines(df, output_path, columns)
+    _join_parts(df.sparkSession, output_path)
 
 
 def merge_accounts_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "fail") -> None:
@@ -53,24 +66,35 @@ def merge_accounts_job(spark: SparkSession, input_path: str, output_path: str, o
 def merge_reposts_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "fail") -> None:
     """Merge repeated repost lines into one line per edge key."""
     merged = clean.merge_repeated_reposts(_edges(spark, input_path, on_error))
-    _deliver(merged, output_path, ["edge_key", "src_id", "src_name", "dst_id", "dst_name", "weight"])
+    _deliver(merged, output_path, EDGE_COLUMNS)
 
 
-def recover_ids_job(spark: SparkSession, accounts_path: str, edges_path: str, output_dir: str) -> None:
+def recover_ids_job(
+    spark: SparkSession, accounts_path: str, edges_path: str, output_dir: str, on_error: str = "fail"
+) -> None:
     """Rewrite merged reposts with ids recovered by name key.
 
     Writes ``recovered`` (the edges) and ``unresolved`` (endpoint accounts
     missing from the account file, as zero-post lines) under
     ``output_dir``, each also as one file.
     """
-    accounts = _vertices(spark, accounts_path, "fail")
-    edges = _edges(spark, edges_path, "fail")
+    accounts = _vertices(spark, accounts_path, on_error)
+    edges = _edges(spark, edges_path, on_error)
     recovered = identity.recover_ids(edges, accounts)
     unresolved = identity.unresolved_vertices(edges, accounts)
-    _deliver(recovered, f"{output_dir}/recovered", ["edge_key", "src_id", "src_name", "dst_id", "dst_name", "weight"])
+    _deliver(recovered, f"{output_dir}/recovered", EDGE_COLUMNS)
     _deliver(unresolved, f"{output_dir}/unresolved", ["id", "name", "posts"])
 
 
+def fill_missing_ids_job(
+    spark: SparkSession, accounts_path: str, edges_path: str, output_path: str, on_error: str = "fail"
+) -> None:
+    """Rewrite merged reposts with only unknown ids filled in, by exact name."""
+    accounts = _vertices(spark, accounts_path, on_error)
+    edges = _edges(spark, edges_path, on_error)
+    _deliver(identity.fill_missing_ids(edges, accounts), output_path, EDGE_COLUMNS)
+
+
 def _write_report(report: DataFrame, output_path: str) -> None:
     textio.check_writable(report.select(F.explode("members.name").alias("name")), ["name"])
     textio.export_single_file(reports.report_line(report), output_path, order_by=["size", "component"])
@@ -83,6 +107,8 @@ def component_report_job(
     accounts_path: str | None = None,
     state_dir: str | None = None,
     max_members: int | None = None,
+    key: str = "name",
+    on_error: str = "fail",
 ) -> None:
     """Write the component report as one file of lines
     ``size,total,name:weight,...``, smallest component first.
@@ -91,11 +117,11 @@ def component_report_job(
     their posts.
     """
     state_dir = state_dir or storage.new_state_dir(spark, "component-report")
-    edges = staged_report_edges(_edges(spark, edges_path, "fail"), state_dir)
+    edges = staged_report_edges(_edges(spark, edges_path, on_error), state_dir, key)
     if accounts_path is None:
         vertices = reports.degree_vertices(edges)
     else:
-        vertices = reports.posts_vertices(edges, _vertices(spark, accounts_path, "fail"))
+        vertices = reports.posts_vertices(edges, _vertices(spark, accounts_path, on_error), key)
     report = stage(reports.component_report(report_labels(edges, state_dir), vertices, max_members), f"{state_dir}/report")
     _write_report(report, output_path)
 
@@ -107,33 +133,50 @@ def diff_names_job(spark: SparkSession, a_path: str, b_path: str, output_path: s
     _deliver(reconcile.diff_names(a, b), output_path, ["name", "code"])
 
 
-def component_labels_job(spark: SparkSession, edges_path: str, output_path: str, state_dir: str | None = None) -> None:
+def component_labels_job(
+    spark: SparkSession,
+    edges_path: str,
+    output_path: str,
+    state_dir: str | None = None,
+    key: str = "name",
+    on_error: str = "fail",
+) -> None:
     """Write one ``name,label`` line per account of the repost graph."""
-    state_dir = state_dir or storage.new_state_dir(spark, "component-labels")
-    edges = stage(repost_graph(_edges(spark, edges_path, "fail")), f"{state_dir}/edges")
-    labels = graph.connected_components(edges.select("src", "dst"), f"{state_dir}/components")
-    named = labels.join(reports.vertex_names(edges), "v").select("name", F.col("component").alias("label"))
-    textio.write_lines(named, output_path, ["name", "label"])
+    labels = named_labels(_edges(spark, edges_path, on_error), key, state_dir)
+    _deliver(labels, output_path, ["name", "component"])
 
 
 def clusters_job(
-    spark: SparkSession, edges_path: str, output_path: str, key: str = "hash32", state_dir: str | None = None
+    spark: SparkSession,
+    edges_path: str,
+    output_path: str,
+    key: str = "hash32",
+    state_dir: str | None = None,
+    on_error: str = "fail",
 ) -> None:
     """Compute Hash-to-Min clusters and store them as ``v,member,...`` lines."""
+    _check_new(spark, output_path)
     state_dir = state_dir or storage.new_state_dir(spark, "clusters")
-    edges = repost_graph(_edges(spark, edges_path, "fail"), key).select("src", "dst")
+    edges = repost_graph(_edges(spark, edges_path, on_error), key).select("src", "dst")
     textio.write_cluster_lines(graph.hash_to_min_clusters(edges, state_dir), output_path)
+    _join_parts(spark, output_path)
 
 
 def cluster_report_job(
-    spark: SparkSession, accounts_path: str, edges_path: str, clusters_path: str, output_path: str, key: str = "hash32"
+    spark: SparkSession,
+    accounts_path: str,
+    edges_path: str,
+    clusters_path: str,
+    output_path: str,
+    key: str = "hash32",
+    on_error: str = "fail",
 ) -> None:
     """Report stored clusters as one file of lines ``size,name:posts,...``,
     smallest first; a member on no edge shows as ``None:0``."""
     clusters = textio.read_cluster_lines(textio.read_lines(spark, clusters_path), key=key)
     membership = graph.cluster_membership(clusters)
     vertices = reports.cluster_member_vertices(
-        _edges(spark, edges_path, "fail"), _vertices(spark, accounts_path, "fail"), key
+        _edges(spark, edges_path, on_error), _vertices(spark, accounts_path, on_error), key
     )
     _write_report(reports.cluster_report(membership, vertices), output_path)
 

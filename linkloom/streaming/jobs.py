@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.functions.text import UNKNOWN_ID, clean_name, name_key, trim_field
+from linkloom.functions.text import clean_name, name_key, trim_field
 from linkloom.operators import incremental
 from linkloom.operators.clean import drop_blank_reposts
-from linkloom.operators.identity import endpoint_occurrences
+from linkloom.operators.identity import dictionary_entries, endpoint_occurrences
 from linkloom.plans.components import repost_graph
 from linkloom.sources import storage
 from linkloom.sources.tables import ENDPOINT_FIELDS
@@ -151,15 +151,12 @@ def hourly_top_result(per_key: DataFrame, k: int = 3) -> DataFrame:
 
 def unresolved_updates(stream: DataFrame, accounts: DataFrame) -> DataFrame:
     """Endpoint keys of non-blank stream rows that no account name has,
-    with the best ``(id, name)`` seen so far (known ids first)."""
+    with the best ``(id, name)`` seen so far (known ids first). Rows are
+    aggregated before the lookup, so a hot account joins as one row."""
     named = stream.where((clean_name("src_name") != "") & (clean_name("dst_name") != ""))
-    ends = endpoint_occurrences(named)
     known = accounts.select(name_key("name").alias("v")).distinct().withColumn("_known", F.lit(True))
-    missing = ends.join(known, "v", "left").where(F.col("_known").isNull())
-    best = F.min(F.struct((F.col("id") == UNKNOWN_ID).alias("unknown"), "name", "id"))
-    return missing.groupBy(F.col("v").alias("key")).agg(best.alias("e")).select(
-        "key", F.col("e.id").alias("id"), F.col("e.name").alias("name")
-    )
+    missing = dictionary_entries(endpoint_occurrences(named)).join(known, "v", "left").where(F.col("_known").isNull())
+    return missing.select(F.col("v").alias("key"), "id", "name")
 
 
 # --------------------------------------------------------------------------

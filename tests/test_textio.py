@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from linkloom.__main__ import main
 from linkloom.operators import clean
 from linkloom.plans import jobs
 from linkloom.sources import textio
@@ -127,3 +128,22 @@ def test_jobs_from_text_files(spark, scratch):
         "2,0,Dee:0,Eve:0",
         "3,10,Ann:5,Bob Li:4,Cy:1",
     ]
+
+
+def test_jobs_by_hash_key_drop_bad_lines(spark, scratch):
+    # "an" and "c0" share a 32-bit hash; the last line of each file is made up to be bad.
+    base = Path(scratch)
+    (base / "vertices.txt").write_text("1,x,2\n3,c0,5\n4,y,many\n")
+    (base / "edges.txt").write_text("k1,0,x,2,an,1\nk2,0,c0,0,y,1\nk3,1,x,2\n")
+    vertices, edges = str(base / "vertices.txt"), str(base / "edges.txt")
+    jobs.fill_missing_ids_job(spark, vertices, edges, str(base / "filled"), on_error="drop")
+    assert (base / "filled.csv").read_text().splitlines() == ["k1,1,x,2,an,1", "k2,3,c0,0,y,1"]
+    jobs.component_labels_job(spark, edges, str(base / "labels"), key="hash32", on_error="drop")
+    assert (base / "labels.csv").read_text().splitlines() == ["an,120", "x,120", "y,120"]
+    jobs.component_report_job(spark, edges, str(base / "report.txt"), vertices, key="hash32", on_error="drop")
+    assert (base / "report.txt").read_text().splitlines() == ["3,7,an:5,x:2,y:0"]
+
+
+def test_command_line_refuses_an_option_the_job_lacks():
+    with pytest.raises(SystemExit):
+        main(["diff-names", "a", "b", "out", "--key", "name"])
