@@ -56,18 +56,19 @@ def _spare(size: Column | int, percent: int):
 
 
 def _isolated(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Documents that more counted shingles than they can spare occur in only
-    once in the corpus. Two aggregations with map-side combining."""
+    """Documents with more counted shingles that occur only once in the corpus
+    than they can spare. Every document's counted shingles take part, as each
+    may be the partner that shares another's. Ids of several rows are left out:
+    what their rows have alone adds up. Aggregations with map-side combining."""
     limit = np.uint64(int(COUNTED * 2**64))
 
     def counted(doc_ids, texts):
         for doc_id, text in zip(doc_ids, texts, strict=True):
             shingles = shingle_set(text, words)
-            some = shingles[: np.searchsorted(shingles, limit)]
-            if len(some) > _spare(len(shingles), percent):
-                yield doc_id, len(shingles), some
+            yield doc_id, len(shingles), shingles[: np.searchsorted(shingles, limit)]
 
     rows = map_flat(docs, "doc_id bigint, size int, hash bigint", counted, "doc_id", "text")
+    several = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
     return (
         rows.groupBy("hash")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
@@ -75,6 +76,7 @@ def _isolated(docs: DataFrame, words: int, percent: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.count("*").alias("alone"), F.min("size").alias("size"))
         .where(F.col("alone") > _spare(F.col("size"), percent))
+        .join(several, "doc_id", "left_anti")
         .select("doc_id", F.lit(True).alias("isolated"))
     )
 

@@ -91,6 +91,31 @@ def test_similar_documents_keep_rows_without_id(spark):
     assert sorted((r[0] or -1, r[2]) for r in got) == [(-1, None), (-1, None), (4, 4), (4, 4)]
 
 
+def test_one_word_edits_stay_linked(spark):
+    rng = random.Random(5)
+    rows, want = [], {}
+    for i in range(0, 2000, 2):
+        w = [f"v{rng.randrange(10**6)}" for _ in range(rng.randint(50, 100))]
+        edited = list(w)
+        edited[rng.randrange(len(w))] = "edited"
+        a, b = ({tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in (w, edited))
+        want |= {i: i, i + 1: i if 100 * len(a & b) >= 80 * len(a | b) else i + 1}
+        rows += [(i, " ".join(w), "", ""), (i + 1, " ".join(edited), "", "")]
+    got = jaccard.similar_documents(spark.createDataFrame(rows, DOCS), words=5, percent=80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
+
+
+def test_rows_that_share_an_id_keep_their_links(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(0, 300, 3):
+        one, two = ([f"v{rng.randrange(10**6)}" for _ in range(60)] for _ in range(2))
+        near = [*one[:-2], "other", "end"]
+        rows += [(i + 1, " ".join(one), "", ""), (i + 1, " ".join(two), "", ""), (i, " ".join(near), "", "")]
+    got = jaccard.similar_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r["component_id"] == r["doc_id"] // 3 * 3 for r in got)
+
+
 def test_removed_repeats_equal_brute_force(docs, empty):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(texts()):
