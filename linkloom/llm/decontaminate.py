@@ -52,29 +52,47 @@ def _seeded(rows: DataFrame, *keep: str) -> DataFrame:
     return starts.select(*keep, "words", "at", F.explode(hashes).alias("hash")).where("hash IS NOT NULL")
 
 
-def _best_overlap(a: Column, b: Column) -> Column:
-    """Longest well-matching run of two aligned word lists: a match adds one to
-    its score and a replaced word takes two, so at least two words in three
-    agree. Returns its ``matched`` and ``length``."""
-    zero = F.struct(*(F.lit(0).alias(n) for n in ("score", "matched", "length", "top", "top_matched", "top_length")))
-
-    def step(s: Column, same: Column) -> Column:
-        fresh = s["score"] <= 0
-        score = F.greatest(s["score"], F.lit(0)) + F.when(same, 1).otherwise(-2)
-        matched = F.when(fresh, 0).otherwise(s["matched"]) + F.when(same, 1).otherwise(0)
-        length = F.when(fresh, 0).otherwise(s["length"]) + 1
-        better = score > s["top"]
+def _equal_places(a: Column, b: Column) -> Column:
+    """Places at which two aligned word lists agree."""
+    places = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    return F.filter(F.transform(places, lambda same, i: F.when(same, i)), lambda i: i.isNotNull())
+
+
+def _best_passage(equal: Column) -> Column:
+    """The passage with the most equal words among those in which four words in
+    five or more agree, given the places of all equal words: its ``matched``,
+    its ``length`` and the negative of its first place, ``before``.
+
+    Equal words number k and m, at the places p and q, bound such a passage if
+    5k - 4p <= 5m - 4q + 1. With all starts and ends sorted by these values, the
+    best start for an end is the earliest one before it.
+    """
+
+    def bounds(is_end: bool) -> Column:
+        return F.transform(
+            equal,
+            lambda at, nth: F.struct(
+                (5 * nth - 4 * at + int(is_end)).alias("key"), F.lit(is_end).alias("is_end"), nth.alias("nth"), at.alias("at")
+            ),
+        )
+
+    def passage(matched: Column, length: Column, before: Column) -> Column:
+        return F.struct(matched.alias("matched"), length.alias("length"), before.alias("before"))
+
+    def step(s: Column, bound: Column) -> Column:
+        start = F.struct(bound["nth"].alias("nth"), bound["at"].alias("at"))
+        first = s["first"]
+        found = passage(bound["nth"] - first["nth"] + 1, bound["at"] - first["at"] + 1, -first["at"])
         return F.struct(
-            score.alias("score"),
-            matched.alias("matched"),
-            length.alias("length"),
-            F.when(better, score).otherwise(s["top"]).alias("top"),
-            F.when(better, matched).otherwise(s["top_matched"]).alias("top_matched"),
-            F.when(better, length).otherwise(s["top_length"]).alias("top_length"),
+            F.when(bound["is_end"], first).otherwise(F.least(first, start)).alias("first"),
+            F.when(bound["is_end"], F.greatest(s["best"], found)).otherwise(s["best"]).alias("best"),
         )
 
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    return F.aggregate(same, zero, step, lambda s: F.struct(s["top_matched"].alias("matched"), s["top_length"].alias("length")))
+    last = F.lit(2**31 - 1)
+    zero = F.struct(
+        F.struct(last.alias("nth"), last.alias("at")).alias("first"), passage(F.lit(0), F.lit(0), F.lit(0)).alias("best")
+    )
+    return F.aggregate(F.sort_array(F.concat(bounds(False), bounds(True))), zero, step, lambda s: s["best"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
@@ -83,7 +101,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) ->
     One row per document and item that share a passage with at least
     ``min_words`` equal words, four in five of the passage or more:
     ``doc_id``, ``item_id``, ``matched`` and ``length`` of the longest such
-    passage, and its ``position`` in the document's words. Clean documents give
+    passage, by equal words, and its ``position`` in the document's words. Clean documents give
     no row.
 
     Words are lower-cased runs of letters and digits. Items with equal words
@@ -101,22 +119,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) ->
     blocks = max(1, -(-n_hashes // BLOCK_ROWS))
     probes = _seeded(docs.select("doc_id", _words("text").alias("words")), "doc_id")
     found = [
-        _hits(probes, items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)) for block in range(blocks)
+        _hits(probes, items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block), min_words)
+        for block in range(blocks)
     ]
-    good = (F.col("o.matched") >= min_words) & (5 * F.col("o.matched") >= 4 * F.col("o.length"))
-    best = F.max(F.struct("o.matched", "o.length", (-F.col("position")).alias("before"))).alias("best")
+    best = F.max(F.struct("o.matched", "o.length", (F.col("o.before") - F.col("position")).alias("before"))).alias("best")
     return (
         reduce(DataFrame.unionByName, found)
-        .where(good)
+        .where(F.col("o.matched") >= min_words)
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.matched", "best.length", (-F.col("best.before")).alias("position"))
     )
 
 
-def _hits(probes: DataFrame, items: DataFrame) -> DataFrame:
-    """Probes that meet an item of one block, with their aligned overlap. Seeds
-    that hit the same alignment are merged before it is verified."""
+def _hits(probes: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """Probes that meet an item of one block, with the best passage of
+    their aligned overlap. Seeds that hit the same alignment are merged
+    before it is verified."""
     seeds = _seeded(items.withColumnRenamed("item_id", "item"), "item").select(
         "hash", F.col("item").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item_words")
     )
@@ -134,4 +153,6 @@ def _hits(probes: DataFrame, items: DataFrame) -> DataFrame:
     aligned = aligned.groupBy("doc_id", "item_id", "position").agg(
         F.first("here").alias("here"), F.first("there").alias("there")
     )
-    return aligned.select("doc_id", "item_id", "position", _best_overlap(F.col("here"), F.col("there")).alias("o"))
+    equal = computed_once(_equal_places(F.col("here"), F.col("there")))
+    enough = aligned.select("doc_id", "item_id", "position", equal.alias("equal")).where(F.size("equal") >= min_words)
+    return enough.select("doc_id", "item_id", "position", computed_once(_best_passage(F.col("equal"))).alias("o"))

@@ -235,6 +235,32 @@ def test_benchmark_passages_with_replaced_words_are_found(spark, empty):
     assert decontaminate.contaminated(empty, benchmark).count() == 0
 
 
+def _replaced(item: list[str], places) -> list[str]:
+    return [f"new{i}" if i in places else w for i, w in enumerate(item)]
+
+
+def test_passages_equal_brute_force(spark):
+    rng = random.Random(8)
+    item = [f"term{i}" for i in range(71)]
+    changes = [{*range(15, 21), *range(34, 41), *range(56, 71)}]
+    changes += [set(rng.sample(range(71), rng.randint(10, 30))) for _ in range(200)]
+    want = {}
+    for doc_id, places in enumerate(changes):
+        passages = []
+        for i in range(71):
+            for j in range(i, 71):
+                matched, length = sum(k not in places for k in range(i, j + 1)), j + 1 - i
+                if not {i, j} & places and matched >= 12 and 5 * matched >= 4 * length:
+                    passages.append((matched, length, -i))
+        if passages:
+            matched, length, before = max(passages)
+            want[doc_id] = (matched, length, 1 - before)
+    rows = [(i, " ".join(["first", *_replaced(item, places)]), "", "") for i, places in enumerate(changes)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert {r["doc_id"]: (r["matched"], r["length"], r["position"]) for r in found} == want
+
+
 def _plain_spans(text):
     """The fixed patterns, read literally."""
     kinds = {
