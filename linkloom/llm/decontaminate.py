@@ -146,13 +146,14 @@ def _hits(probes: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
     aligned = met.select(
         "doc_id",
         "item_id",
-        start.alias("position"),
+        shift.alias("shift"),
         F.slice("words", start + 1, n).alias("here"),
         F.slice("item_words", skipped + 1, n).alias("there"),
     )
-    aligned = aligned.groupBy("doc_id", "item_id", "position").agg(
+    aligned = aligned.groupBy("doc_id", "item_id", "shift").agg(
         F.first("here").alias("here"), F.first("there").alias("there")
     )
     equal = computed_once(_equal_places(F.col("here"), F.col("there")))
-    enough = aligned.select("doc_id", "item_id", "position", equal.alias("equal")).where(F.size("equal") >= min_words)
+    position = F.greatest("shift", F.lit(0)).alias("position")
+    enough = aligned.select("doc_id", "item_id", position, equal.alias("equal")).where(F.size("equal") >= min_words)
     return enough.select("doc_id", "item_id", "position", computed_once(_best_passage(F.col("equal"))).alias("o"))

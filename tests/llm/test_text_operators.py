@@ -261,6 +261,15 @@ def test_passages_equal_brute_force(spark):
     assert {r["doc_id"]: (r["matched"], r["length"], r["position"]) for r in found} == want
 
 
+def test_documents_that_start_at_a_repeated_phrase_are_found(spark):
+    head, phrase, middle, end = ([f"{part}{i}" for i in range(n)] for part, n in (("h", 5), ("p", 13), ("m", 20), ("e", 20)))
+    item = [*head, *phrase, *middle, *phrase, *end]
+    rows = [(1, " ".join(phrase + middle), "", ""), (2, " ".join(phrase + end), "", "")]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert {(r["doc_id"], r["matched"], r["position"]) for r in found} == {(1, 33, 0), (2, 33, 0)}
+
+
 def _plain_spans(text):
     """The fixed patterns, read literally."""
     kinds = {
