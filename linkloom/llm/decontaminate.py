@@ -20,9 +20,15 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.common import computed_once
 
-#: Word offsets that each seed compares. Together they find every run of 15
-#: words in which two words were replaced.
-SEEDS = ((0, 1, 2, 4, 9, 10, 11), (0, 1, 2, 5, 6, 8, 9), (0, 1, 3, 5, 6, 7, 8))
+#: Word offsets that each seed compares. Together they find every passage with
+#: 12 equal words or more, four in five of the passage.
+SEEDS = (
+    (0, 1, 2, 4, 9, 10, 11),
+    (0, 1, 2, 5, 6, 8, 9),
+    (0, 1, 3, 5, 6, 7, 8),
+    (0, 1, 2, 4, 5, 6),
+    (0, 1, 2, 4, 5, 7),
+)
 
 #: Seed hashes of benchmark items that one broadcast may hold.
 BLOCK_ROWS = 500_000

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -270,6 +271,15 @@ def test_documents_that_start_at_a_repeated_phrase_are_found(spark):
     assert {(r["doc_id"], r["matched"], r["position"]) for r in found} == {(1, 33, 0), (2, 33, 0)}
 
 
+def test_short_items_are_found_whichever_words_were_replaced(spark):
+    item = [f"term{i}" for i in range(15)]
+    copies = [_replaced(item[:n], places) for n in (14, 15) for places in itertools.combinations(range(n), n - 12)]
+    rows = [(i, " ".join(copy), "", "") for i, copy in enumerate(copies)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert {r["doc_id"]: r["matched"] for r in found} == dict.fromkeys(range(len(rows)), 12)
+
+
 def _plain_spans(text):
     """The fixed patterns, read literally."""
     kinds = {
