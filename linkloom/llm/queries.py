@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import decontaminate, jaccard, packing, pii, quality, repeats, sharding, token_files, toxicity, warc
+from linkloom.llm import (
+    decontaminate,
+    jaccard,
+    minhash,
+    packing,
+    pii,
+    quality,
+    repeats,
+    search,
+    sharding,
+    token_files,
+    toxicity,
+    warc,
+)
 from linkloom.sources.storage import new_state_dir
 from linkloom.sources.tables import read_table
 
@@ -116,3 +129,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that links of similar shingle sets connect."""
     return jaccard.similar_documents(read_table(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents, of which one is kept."""
+    return minhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    index = search.build_index(read_table(spark, root, "documents"))
+    return search.search(index, read_table(spark, root, "benchmark"))
