@@ -14,7 +14,8 @@ probability above 0.999998; more similar ones are surer still.
 Copies would meet under every key, in groups of any size. Equal sets are one
 set, therefore, and a key's documents are first compared with a single pivot, drawn
 anew in each of ``PIVOT_ROUNDS`` rounds. Only documents that this leaves in
-different groups are compared with each other. No link between groups is lost.
+different groups are compared with each other, each pair under the least of its
+common keys. No link between groups is lost.
 """
 
 from __future__ import annotations
@@ -101,9 +102,9 @@ def _links(filed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         )
 
     mixed = filed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(
-        filed.join(mixed.select("key"), "key", "left_semi").join(sets.drop("shingles"), "doc_id"), "minhash-rest"
-    )
+    rest = filed.join(mixed.select("key"), "key", "left_semi").groupBy("doc_id", "component")
+    rest = rest.agg(F.collect_set("key").alias("keys")).join(sets.drop("shingles"), "doc_id")
+    rest = stored(rest.withColumn("key", F.explode("keys")), "minhash-rest")
     a, b = rest.alias("a"), rest.alias("b")
     both = F.col("a.size") + F.col("b.size")
     apart = sum(
@@ -115,7 +116,8 @@ def _links(filed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         & (F.col("a.doc_id") < F.col("b.doc_id"))
         & (F.col("a.component") != F.col("b.component"))
         & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-        & ((100 + percent) * apart <= (100 - percent) * both),
+        & ((100 + percent) * apart <= (100 - percent) * both)
+        & (F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))),
     )
     pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     return links.unionByName(_confirmed(pairs, sets, percent))
