@@ -173,6 +173,19 @@ def _run_rounds(spark, state_dir: str, seed, step, converged, max_iter: int, wha
         current, n_current = nxt, n_next
 
 
+def repeat_rounds(spark, state_dir: str, seed, step, finished) -> DataFrame:
+    """Run ``step`` from ``seed`` until ``finished(round, state)``, one stored
+    table per round; a stopped run goes on after its last completed round."""
+    last = _last_complete_round(spark, state_dir)
+    if last is None:
+        last, current = 0, _write_round(seed(), state_dir, 0)[0]
+    else:
+        current = spark.read.parquet(_round_path(state_dir, last))
+    while not finished(last, current):
+        last, current = last + 1, _write_round(step(current), state_dir, last + 1)[0]
+    return current
+
+
 # --------------------------------------------------------------------------
 # Connected components: large-star / small-star
 # --------------------------------------------------------------------------
@@ -217,21 +230,17 @@ def _star_round(e: DataFrame, held: list) -> DataFrame:
     return _small_star(large)
 
 
-def _stored_links(edges: DataFrame, state_dir: str) -> DataFrame:
+def stored_links(edges: DataFrame, state_dir: str) -> DataFrame:
     """The distinct ``(src, dst)`` pairs of a run, written once: the vertex
     dictionary and the first round then read neither the source again nor
     its repeated rows."""
-    spark = edges.sparkSession
-    path = f"{state_dir}/links"
-    if not storage.is_complete(spark, path):
-        edges.select("src", "dst").distinct().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return storage.write_once(edges.select("src", "dst").distinct(), f"{state_dir}/links")
 
 
 _INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
 
 
-def _vertex_ids(edges: DataFrame, state_dir: str) -> DataFrame:
+def vertex_ids(edges: DataFrame, state_dir: str) -> DataFrame:
     """The stored vertex dictionary ``(v, id)`` of a run.
 
     Integer keys are their own ids. Other keys get bigint ids that increase
@@ -255,7 +264,7 @@ def _vertex_ids(edges: DataFrame, state_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _to_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
+def to_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Edges ``(src, dst)`` rewritten to dictionary ids."""
     if dict(edges.dtypes)["src"] in _INTEGRAL_TYPES:
         return edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
@@ -266,7 +275,7 @@ def _to_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _from_ids(rows: DataFrame, ids: DataFrame, columns) -> DataFrame:
+def from_ids(rows: DataFrame, ids: DataFrame, columns) -> DataFrame:
     """Replace id columns of ``rows`` by the keys they stand for."""
     for c in columns:
         mapping = ids.select(F.col("id").alias(c), F.col("v").alias(f"_{c}_key"))
@@ -285,10 +294,9 @@ def connected_components(
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "components")
-    storage.check_input(edges.select("src", "dst"), f"{state_dir}/_INPUT")
-    edges = _stored_links(edges, state_dir)
-    ids = _vertex_ids(edges, state_dir)
-    id_edges = _to_ids(edges, ids)
+    edges = stored_links(edges, state_dir)
+    ids = vertex_ids(edges, state_dir)
+    id_edges = to_ids(edges, ids)
     stars = _run_rounds(
         spark,
         state_dir,
@@ -303,7 +311,7 @@ def connected_components(
     key_type = dict(edges.dtypes)["src"]
     if key_type in _INTEGRAL_TYPES:
         return labelled.select("v", F.col("component").cast(key_type).alias("component"))
-    return _from_ids(labelled, ids, ["component"])
+    return from_ids(labelled, ids, ["component"])
 
 
 # --------------------------------------------------------------------------
@@ -337,10 +345,9 @@ def hash_to_min_rows(
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "clusters")
-    storage.check_input(edges.select("src", "dst"), f"{state_dir}/_INPUT")
-    edges = _stored_links(edges, state_dir)
-    ids = _vertex_ids(edges, state_dir)
-    id_edges = _to_ids(edges, ids)
+    edges = stored_links(edges, state_dir)
+    ids = vertex_ids(edges, state_dir)
+    id_edges = to_ids(edges, ids)
     rows = _run_rounds(
         spark,
         state_dir,
@@ -353,7 +360,7 @@ def hash_to_min_rows(
     if dict(edges.dtypes)["src"] in _INTEGRAL_TYPES:
         key_type = dict(edges.dtypes)["src"]
         return rows.select(F.col("v").cast(key_type).alias("v"), F.col("member").cast(key_type).alias("member"))
-    decoded = _from_ids(rows.withColumnRenamed("v", "vid").withColumnRenamed("member", "mid"), ids, ["vid", "mid"])
+    decoded = from_ids(rows.withColumnRenamed("v", "vid").withColumnRenamed("member", "mid"), ids, ["vid", "mid"])
     return decoded.select(F.col("vid").alias("v"), F.col("mid").alias("member"))
 
 

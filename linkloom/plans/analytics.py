@@ -11,6 +11,9 @@ keyed by name key; every row counts, repeats included.
   it reposted and was reposted by, and the weight each way. Both sides are
   keyed aggregations that combine map-side, so a hub account costs one
   partial row per task.
+* ``hub_exposure``: how much of each component's repost weight goes to its
+  most reposted account.
+* ``account_influence`` and ``repost_communities``: see ``operators.influence``.
 
 Each function takes ``(spark, root)``; the ``*_SQL`` constants restate the
 results in DuckDB SQL.
@@ -21,7 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.components import repost_graph
+from linkloom.operators import graph, influence
+from linkloom.operators.reports import report_edges
+from linkloom.operators.skew import lookup_side
+from linkloom.plans.components import CONNECTED_COMPONENTS_SQL, repost_graph
+from linkloom.plans.reports import report_edges_sql
 from linkloom.plans.sqlparts import key, name
 from linkloom.sources.tables import read_table
 
@@ -98,3 +105,46 @@ SELECT coalesce(o.v, i.v) AS v, CAST(coalesce(o.n, 0) AS BIGINT) AS n_targets,
        CAST(coalesce(i.w, 0) AS BIGINT) AS weight_in
 FROM o FULL OUTER JOIN i ON o.v = i.v
 """
+
+
+def component_hubs(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(component, hub, hub_weight, total_weight, share)`` per component: the target key
+    that receives most weight (ties to the smallest key) and its share of all weight.
+    Weights are summed per target before the join, so a hub is one row there."""
+    received = edges.groupBy(F.col("dst").alias("v")).agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("w"))
+    best = F.min(F.struct(-F.col("w"), "v"))["v"]
+    return (
+        received.join(lookup_side(labels), "v")
+        .groupBy("component")
+        .agg(best.alias("hub"), F.max("w").alias("hub_weight"), F.sum("w").cast("bigint").alias("total_weight"))
+        .withColumn("share", F.when(F.col("total_weight") != 0, F.col("hub_weight") / F.col("total_weight")))
+    )
+
+
+def hub_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How far each component of the repost graph depends on one account."""
+    edges = report_edges(read_table(spark, root, "reposts"))
+    return component_hubs(edges, graph.connected_components(edges))
+
+
+HUB_EXPOSURE_SQL = f"""
+WITH c AS ({CONNECTED_COMPONENTS_SQL}),
+     w AS (SELECT dst AS v, coalesce(sum(weight), 0) AS w FROM ({report_edges_sql()}) GROUP BY 1),
+     r AS (SELECT component, v, w, row_number() OVER (PARTITION BY component ORDER BY w DESC, v) AS p,
+                  sum(w) OVER (PARTITION BY component) AS total FROM w JOIN c USING (v))
+SELECT component, v AS hub, CAST(w AS BIGINT) AS hub_weight, CAST(total AS BIGINT) AS total_weight,
+       w / nullif(total, 0) AS share
+FROM r WHERE p = 1
+"""
+
+
+def account_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's influence: being reposted by influential accounts counts
+    for more than being reposted often."""
+    return influence.influence_scores(repost_graph(read_table(spark, root, "reposts")))
+
+
+def repost_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities by majority vote among neighbours, since one widely reposted
+    account joins most accounts into a single component."""
+    return influence.majority_communities(repost_graph(read_table(spark, root, "reposts")))

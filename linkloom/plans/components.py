@@ -26,16 +26,6 @@ from linkloom.sources import storage
 from linkloom.sources.tables import read_table
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate table once and read it back, so several
-    branches of a job share it instead of recomputing it. A table that was
-    written from another input is refused."""
-    storage.check_input(df, f"{path}.input")
-    if not storage.is_complete(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def repost_graph(reposts: DataFrame, key: str = "name") -> DataFrame:
     """Graph rows ``(src, dst, src_name, dst_name, weight)`` of every repost
     row whose trimmed names are both non-blank."""
@@ -97,7 +87,7 @@ def named_labels(reposts: DataFrame, key: str = "name", state_dir: str | None =
     each vertex named by its smallest trimmed spelling."""
     spark = reposts.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "labels")
-    edges = stage(repost_graph(reposts, key), f"{state_dir}/edges")
+    edges = storage.write_once(repost_graph(reposts, key), f"{state_dir}/edges")
     lab = graph.connected_components(edges.select("src", "dst"), f"{state_dir}/components")
     return lab.join(vertex_names(edges), "v").select("name", "component")
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.hashing import hash32 as hash32_col
 from linkloom.functions.text import clean_name, name_key
-from linkloom.operators import clean, graph, identity
+from linkloom.operators import clean, graph, identity, resolution
 from linkloom.plans.cleaning import MERGED_ACCOUNTS_SQL, MERGED_REPOSTS_SQL
+from linkloom.plans.components import components_sql
 from linkloom.plans.sqlparts import hash32, ident, key, name, trim
+from linkloom.sources.storage import new_state_dir, write_once
 from linkloom.sources.tables import read_table
 
 
@@ -163,3 +165,54 @@ ACCOUNT_NAME_KEYS_SQL = f"""
 SELECT name, k AS key, {hash32('k')} AS hash32
 FROM (SELECT DISTINCT {name('name')} AS name, {key('name')} AS k FROM accounts)
 """
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return resolution.account_records(read_table(spark, root, "accounts"), read_table(spark, root, "reposts"))
+
+
+def resolve_account_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The account that every known id and name key of both exports belongs to."""
+    return resolution.resolve_identities(_records(spark, root))
+
+
+_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT {trim(i)} AS id, {name(n)} AS name, {key(n)} AS k, {posts} AS posts, {seen} AS seen FROM {table}"
+    for i, n, posts, seen, table in (
+        ("id", "name", "coalesce(posts, 0)", "NULL::TIMESTAMPTZ", "accounts"),
+        ("src_id", "src_name", "0", "crawled_at", "reposts"),
+        ("dst_id", "dst_name", "0", "crawled_at", "reposts"),
+    )
+)
+_KNOWN_RECORDS_SQL = f"""
+SELECT CASE WHEN regexp_full_match(id, '[0-9]*[1-9][0-9]*') THEN id END AS id, name, k, posts, seen
+FROM ({_RECORDS_SQL}) WHERE name <> ''
+"""
+
+RESOLVE_ACCOUNT_IDENTITIES_SQL = f"""
+SELECT CASE WHEN v[1] = 'a' THEN 'name' ELSE 'id' END AS kind, v[2:] AS value, component[2:] AS account
+FROM ({components_sql(f"SELECT DISTINCT 'a' || k AS src, coalesce('b' || id, 'a' || k) AS dst FROM ({_KNOWN_RECORDS_SQL})")})
+"""
+
+
+def account_master_records(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """One master record per real account. The records and the lookup from every id
+    and name key to its account are kept as the tables ``records`` and ``lookup``
+    under ``state_dir``."""
+    state_dir = state_dir or new_state_dir(spark, "master-records")
+    records = _records(spark, root)
+    lookup = write_once(resolution.resolve_identities(records), f"{state_dir}/lookup")
+    return write_once(resolution.master_records(records, lookup), f"{state_dir}/records")
+
+
+ACCOUNT_MASTER_RECORDS_SQL = f"""
+WITH r AS ({_KNOWN_RECORDS_SQL}), l AS ({RESOLVE_ACCOUNT_IDENTITIES_SQL}),
+     a AS (SELECT l.account, r.* FROM r JOIN l ON l.kind = 'name' AND l.value = r.k),
+     i AS (SELECT account, id, row_number() OVER (PARTITION BY account ORDER BY count(*) DESC, id) AS p
+           FROM a WHERE id IS NOT NULL GROUP BY account, id),
+     n AS (SELECT account, name, row_number() OVER (PARTITION BY account ORDER BY count(*) DESC, name) AS p
+           FROM a GROUP BY account, name)
+SELECT account, coalesce(any_value(i.id), '0') AS id, any_value(n.name) AS name, count(DISTINCT a.id) AS n_ids,
+       count(DISTINCT k) AS n_names, CAST(sum(posts) AS BIGINT) AS posts, min(seen) AS first_seen, max(seen) AS last_seen
+FROM a JOIN n USING (account) LEFT JOIN i USING (account) WHERE n.p = 1 AND coalesce(i.p, 1) = 1 GROUP BY account
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import clean, graph, identity, reconcile, reports
 from linkloom.plans.components import named_labels, repost_graph
-from linkloom.plans.reports import report_labels, stage, staged_report_edges
+from linkloom.plans.reports import report_labels, staged_report_edges
 from linkloom.sources import storage, textio
 
 SINGLE_FILE_SUFFIX = ".csv"
@@ -122,7 +122,7 @@ def component_report_job(
         vertices = reports.degree_vertices(edges)
     else:
         vertices = reports.posts_vertices(edges, _vertices(spark, accounts_path, on_error), key)
-    report = stage(reports.component_report(report_labels(edges, state_dir), vertices, max_members), f"{state_dir}/report")
+    report = storage.write_once(reports.component_report(report_labels(edges, state_dir), vertices, max_members), f"{state_dir}/report")
     _write_report(report, output_path)
 
 
@@ -196,11 +196,11 @@ def raw_to_report_job(
         textio.read_lines(spark, accounts_path), "vertex", f"{output_dir}/quarantine/accounts"
     )
     edges = textio.load_with_quarantine(textio.read_lines(spark, edges_path), "edge", f"{output_dir}/quarantine/reposts")
-    merged_accounts = stage(clean.merge_repeated_accounts(accounts), f"{state_dir}/accounts")
-    merged_edges = stage(clean.merge_repeated_reposts(edges), f"{state_dir}/reposts")
-    recovered = stage(identity.recover_ids(merged_edges, merged_accounts), f"{state_dir}/recovered")
+    merged_accounts = storage.write_once(clean.merge_repeated_accounts(accounts), f"{state_dir}/accounts")
+    merged_edges = storage.write_once(clean.merge_repeated_reposts(edges), f"{state_dir}/reposts")
+    recovered = storage.write_once(identity.recover_ids(merged_edges, merged_accounts), f"{state_dir}/recovered")
     textio.write_lines(identity.unresolved_vertices(merged_edges, merged_accounts), f"{output_dir}/unresolved")
     report_rows = staged_report_edges(recovered, state_dir)
     vertices = reports.posts_vertices(report_rows, merged_accounts)
-    report = stage(reports.component_report(report_labels(report_rows, state_dir), vertices), f"{state_dir}/report")
+    report = storage.write_once(reports.component_report(report_labels(report_rows, state_dir), vertices), f"{state_dir}/report")
     _write_report(report, f"{output_dir}/report.txt")

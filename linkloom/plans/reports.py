@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators import graph, reports
-from linkloom.plans.components import clusters, components_sql, hash_key, stage
+from linkloom.plans.components import clusters, components_sql, hash_key
 from linkloom.plans.sqlparts import ident, key, name, trim
 from linkloom.sources import storage
 from linkloom.sources.tables import read_table
@@ -23,7 +23,7 @@ from linkloom.sources.tables import read_table
 
 def staged_report_edges(reposts: DataFrame, state_dir: str, key_mode: str = "name") -> DataFrame:
     """Keyed report graph rows, written under ``state_dir``."""
-    return stage(reports.report_edges(reposts, key_mode), f"{state_dir}/edges")
+    return storage.write_once(reports.report_edges(reposts, key_mode), f"{state_dir}/edges")
 
 
 def report_labels(edges: DataFrame, state_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def report_labels(edges: DataFrame, state_dir: str) -> DataFrame:
     return graph.connected_components(edges.select("src", "dst"), f"{state_dir}/components")
 
 
-def _report_edges_sql(key_expr=key) -> str:
+def report_edges_sql(key_expr=key) -> str:
     rows = f"""SELECT DISTINCT {trim('edge_key')} AS edge_key, {trim('src_id')} AS src_id,
        {name('src_name')} AS src_name, {trim('dst_id')} AS dst_id, {name('dst_name')} AS dst_name, weight
 FROM reposts"""
@@ -60,7 +60,7 @@ def weighted_degree(spark: SparkSession, root: str) -> DataFrame:
 
 
 WEIGHTED_DEGREE_SQL = f"""
-SELECT v, CAST(coalesce(sum(w), 0) AS BIGINT) AS weight FROM ({_ends_sql(_report_edges_sql())}) GROUP BY v
+SELECT v, CAST(coalesce(sum(w), 0) AS BIGINT) AS weight FROM ({_ends_sql(report_edges_sql())}) GROUP BY v
 """
 
 
@@ -106,7 +106,7 @@ FROM ({_ends_sql(edges_sql)}) GROUP BY v
 """
 
 
-ATTACH_WEIGHTS_SQL = _vertex_table_sql(_report_edges_sql(), by_posts=True)
+ATTACH_WEIGHTS_SQL = _vertex_table_sql(report_edges_sql(), by_posts=True)
 
 
 def _posts_inputs(spark: SparkSession, root: str, purpose: str):
@@ -123,7 +123,7 @@ def component_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report_sql(by_posts: bool, key_expr=key, columns: str = "component, size, total_weight, members") -> str:
-    edges = _report_edges_sql(key_expr)
+    edges = report_edges_sql(key_expr)
     return f"""
 WITH c AS ({components_sql(edges)}), t AS ({_vertex_table_sql(edges, by_posts, key_expr)})
 SELECT {columns} FROM (

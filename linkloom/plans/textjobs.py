@@ -18,7 +18,6 @@ from linkloom.plans import components
 from linkloom.plans.cleaning import MERGED_ACCOUNTS_SQL
 from linkloom.plans.components import clusters_sql, hash_key
 from linkloom.plans.reports import COMPONENT_REPORT_BY_POSTS_SQL
-from linkloom.plans.components import stage
 from linkloom.plans.reports import report_labels, staged_report_edges
 from linkloom.sources import storage, textio
 from linkloom.sources.tables import read_table
@@ -113,7 +112,7 @@ def export_report_single_file(spark: SparkSession, root: str) -> DataFrame:
     edges = staged_report_edges(read_table(spark, root, "reposts"), state_dir)
     vertices = reports.posts_vertices(edges, read_table(spark, root, "accounts"))
     report = reports.component_report(report_labels(edges, state_dir), vertices)
-    report = stage(report, f"{state_dir}/report")
+    report = storage.write_once(report, f"{state_dir}/report")
     textio.check_writable(report.select(F.explode("members.name").alias("name")), ["name"])
     lines = reports.report_line(report).select("size", "component", "line")
     textio.export_single_file(lines, f"{state_dir}/report.txt", order_by=["size", "component"])
@@ -143,9 +142,9 @@ def workflow_report(
         raise ValueError(f"weights must be 'posts' or 'degree', got {weights!r}")
     spark = accounts.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "workflow")
-    merged_accounts = stage(clean.merge_repeated_accounts(accounts), f"{state_dir}/accounts")
+    merged_accounts = storage.write_once(clean.merge_repeated_accounts(accounts), f"{state_dir}/accounts")
     merged_edges = clean.merge_repeated_reposts(reposts)
-    recovered = stage(identity.recover_ids(merged_edges, merged_accounts), f"{state_dir}/recovered")
+    recovered = storage.write_once(identity.recover_ids(merged_edges, merged_accounts), f"{state_dir}/recovered")
     report_rows = staged_report_edges(recovered, state_dir)
     if weights == "posts":
         vertices = reports.posts_vertices(report_rows, merged_accounts)

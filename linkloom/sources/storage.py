@@ -10,7 +10,6 @@ cluster supports works (HDFS, object stores, local paths in tests).
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,31 +43,37 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def file_stamps(df: DataFrame) -> dict[str, str]:
-    """The files that ``df`` reads, each with its size and change time."""
-    stamps = {}
-    for path in df.inputFiles():
-        fs, p = _fs_and_path(df.sparkSession, path)
-        status = fs.getFileStatus(p)
-        stamps[path] = f"{status.getLen()}/{status.getModificationTime()}"
-    return stamps
-
-
-def check_input(df: DataFrame, marker: str) -> None:
-    """Tie a stored result to its input. The first call records in ``marker``
-    what ``df`` reads; a later call with another input fails, so that a state
-    folder never answers for data it has not seen."""
-    stamps = file_stamps(df)
-    if stamps:
-        content = repr(sorted(stamps.items()))
-    else:
-        sums = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns)))
-        content = repr(tuple(sums.first()))
-    mark = hashlib.sha256(content.encode("utf-8")).hexdigest()
-    known = read_text(df.sparkSession, marker)
-    if known is None:
-        write_text(df.sparkSession, marker, mark)
-    elif known != mark:
-        raise ValueError(f"{marker.rsplit('/', 1)[0]} holds the state of another input; use a new state folder")
+    """The files that ``df`` reads, each with its size and change time, as the
+    executors see them while scanning; files without rows are left out."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    return {path: f"{size}/{changed}" for path, size, changed in files.distinct().collect()}
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows, in any order. Row counts and sums
+    of row hashes are compared, so repeated rows count."""
+    if [t for _, t in a.dtypes] != [t for _, t in b.dtypes]:
+        return False
+
+    def content(df: DataFrame):
+        return df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38, 0)"))).first()
+
+    return content(a) == content(b)
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` under ``path`` and read it back, so that several steps of a
+    job share it. A table that an earlier run completed there is used again if it
+    holds what ``df`` gives now, and refused otherwise: a state folder never
+    answers for other data, keys or filters than those it was made from."""
+    spark = df.sparkSession
+    if not is_complete(spark, path):
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    if not same_rows(stored, df):
+        raise ValueError(f"{path} holds the state of another input; use a new state folder")
+    return stored
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

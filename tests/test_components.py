@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from linkloom.operators import graph
+from linkloom.plans import components
 
 
 def union_find_labels(edges):
@@ -166,3 +167,13 @@ def test_largest_components_ranks_by_size_then_label(spark, scratch):
     labels = graph.connected_components(edges, f"{scratch}/cc")
     top = [(r["rank"], r.component, r.size) for r in graph.largest_components(labels, 3).collect()]
     assert top == [(1, "b", 3), (2, "a", 2), (3, "f", 2)]
+
+
+def test_state_folder_answers_only_for_its_own_edges(spark, scratch):
+    schema = "src_name string, dst_name string, weight bigint"
+    reposts = spark.createDataFrame([("Ann", "Bo", 1), ("Cy", "Dee", 2), ("Cy", "Dee", 2)], schema)
+    first = components.named_labels(reposts, "name", scratch).collect()
+    assert sorted(components.named_labels(reposts, "name", scratch).collect()) == sorted(first)
+    for other, key in ((reposts, "hash32"), (reposts.where("src_name = 'Ann'"), "name"), (reposts.replace("Cy", "Eve"), "name")):
+        with pytest.raises(ValueError, match="another input"):
+            components.named_labels(other, key, scratch)

@@ -57,6 +57,13 @@ SINGLE_PASS = [
     (analytics, "account_repost_degrees", None),
 ]
 
+# Iterative jobs whose results depend most on the rules for odd ids and names.
+GRAPH = [
+    (identity, "resolve_account_identities", None),
+    (identity, "account_master_records", None),
+    (analytics, "hub_exposure", None),
+]
+
 ITERATIVE = [
     (components, "connected_components", None),
     (components, "component_labels", None),
@@ -97,14 +104,14 @@ def duck_odd(data_dir):
     return duck_views(data_dir / "odd")
 
 
-@pytest.mark.parametrize("job,sql", [_case(e) for e in SINGLE_PASS + ITERATIVE])
+@pytest.mark.parametrize("job,sql", [_case(e) for e in SINGLE_PASS + GRAPH + ITERATIVE])
 def test_small_tables(spark, data_dir, duck_small, job, sql):
     df = job(spark, str(data_dir / "sf0.001"))
     expected = duck_small.sql(sql).fetchall()
     assert same_rows(df, expected), diff(df, expected)
 
 
-@pytest.mark.parametrize("job,sql", [_case(e) for e in SINGLE_PASS])
+@pytest.mark.parametrize("job,sql", [_case(e) for e in SINGLE_PASS + GRAPH])
 def test_odd_rows(spark, data_dir, duck_odd, job, sql):
     df = job(spark, str(data_dir / "odd"))
     expected = duck_odd.sql(sql).fetchall()
