@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import graph
 from linkloom.operators.clean import merge_accounts, merge_reposts
+from linkloom.operators.skew import lookup_side
+from linkloom.sources.storage import write_once
 from linkloom.sources.tables import ENDPOINT_FIELDS
 
 MERGED_REPOST_COLUMNS = ("edge_key", *ENDPOINT_FIELDS, "weight")
@@ -48,35 +50,56 @@ def upsert_accounts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merge_accounts(rows)
 
 
-def merge_labels(labels: DataFrame | None, edges: DataFrame, state_dir: str) -> DataFrame:
-    """Component labels ``(v, component)`` after adding keyed ``edges``.
+def label_mapping(labels: DataFrame, pairs: DataFrame, state_dir: str) -> DataFrame:
+    """What new ``pairs (src, dst)`` do to stored ``labels (v, component)``: rows
+    ``(component, new_component)``, stored under ``state_dir``.
 
     Each new edge is lifted to the labels of its ends (an unseen key stands
     for itself); components of that small label graph say which old
-    components merge and under which smallest key. Only the labels of
-    merged components change. The label graph has at most one edge per new
-    edge, so the iteration costs grow with the batch, not with the table.
+    components merge and under which smallest key. It has at most one edge per new
+    edge, so the rounds cost as much as the batch is large, not the table.
     """
-    pairs = edges.select("src", "dst").distinct()
-    if labels is None:
-        return graph.connected_components(pairs, state_dir)
     src_l = labels.select(F.col("v").alias("src"), F.col("component").alias("ls"))
     dst_l = labels.select(F.col("v").alias("dst"), F.col("component").alias("ld"))
     lifted = pairs.join(src_l, "src", "left").join(dst_l, "dst", "left").select(
         F.coalesce("ls", "src").alias("src"), F.coalesce("ld", "dst").alias("dst")
     )
-    mapping = graph.connected_components(lifted, state_dir).select(
-        F.col("v").alias("component"), F.col("component").alias("new_component")
+    mapping = graph.connected_components(lifted, state_dir)
+    return write_once(
+        mapping.select(F.col("v").alias("component"), F.col("component").alias("new_component")), f"{state_dir}/mapping"
     )
+
+
+def relabel(labels: DataFrame, pairs: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The labels after a batch: only those of merged components change, and
+    keys that the batch brings are added."""
     relabelled = labels.join(mapping, "component", "left").select(
         "v", F.coalesce("new_component", "component").alias("component")
     )
-    seen = labels.select("v")
     fresh = (
         pairs.select(F.explode(F.array("src", "dst")).alias("v"))
         .distinct()
-        .join(seen, "v", "left_anti")
+        .join(labels.select("v"), "v", "left_anti")
         .join(mapping.withColumnRenamed("component", "v"), "v")
         .select("v", F.col("new_component").alias("component"))
     )
     return relabelled.unionByName(fresh)
+
+
+def merge_labels(labels: DataFrame | None, edges: DataFrame, state_dir: str) -> DataFrame:
+    """Component labels ``(v, component)`` after adding keyed ``edges``."""
+    pairs = edges.select("src", "dst").distinct()
+    if labels is None:
+        return graph.connected_components(pairs, state_dir)
+    return relabel(labels, pairs, label_mapping(labels, pairs, state_dir))
+
+
+def joined_components(labels: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows ``(old_component, component)``: components of ``labels`` that now share
+    one with another of them. A component's label is one of its own vertices, so old
+    ones are found by their label alone."""
+    old = mapping.join(labels.where("v = component").select("component"), "component").select(
+        F.col("component").alias("old_component"), F.col("new_component").alias("component")
+    )
+    joined = old.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
+    return old.join(lookup_side(joined), "component").select("old_component", "component")

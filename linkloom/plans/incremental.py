@@ -90,6 +90,10 @@ def daily_repost_upsert(
     it equals a full merge of all rows. ``max_batches`` limits how many
     unmerged days one run merges; the next run goes on from there.
 
+    A day is stored as the rows it brings, not as a new copy of the table; reading
+    merges them, and now and then they are merged for good (see
+    ``sources.versioned``).
+
     The stored table is bucketed on ``edge_key``. Each day is merged by key
     on its own first, with map-side combining, so a key repeated in a third
     of a day's rows is collapsed before any shuffle; then at most one row per
@@ -101,15 +105,15 @@ def daily_repost_upsert(
     """
     state_dir = state_dir or storage.new_state_dir(spark, "daily-upsert")
     batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
-    table = VersionedTable(spark, f"{state_dir}/table", bucket_key="edge_key", buckets=buckets)
-    current = table.current()
+    table = VersionedTable(
+        spark, f"{state_dir}/table", bucket_key="edge_key", buckets=buckets, fold=incremental.upsert_reposts
+    )
     for batch_id in _pending(table, batches, max_batches):
-        current = table.merge(
+        table.merge(
             batch_id,
             lambda b=batch_id: clean.merge_reposts(clean.drop_blank_reposts(_batch(spark, f"{state_dir}/input", b))),
-            incremental.upsert_reposts,
         )
-    return current
+    return table.current()
 
 
 def upsert_roster_into_accounts(
@@ -153,6 +157,38 @@ def incremental_component_labels(
     return current
 
 
+def component_merge_history(
+    spark: SparkSession, root: str, state_dir: str | None = None, max_batches: int | None = None
+) -> DataFrame:
+    """When communities merged: for each day, the components that its reposts
+    joined, ``(day, old_component, component)``.
+
+    Labels are kept current as in ``incremental_component_labels``. A batch's merges are
+    written before its labels, into a folder of their own, and only those of batches with
+    labels count. So a run that stops in between writes them again, and one that
+    meets a merged batch again adds nothing.
+    """
+    state_dir = state_dir or storage.new_state_dir(spark, "merge-history")
+    batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
+    table = VersionedTable(spark, f"{state_dir}/labels")
+    for batch_id in _pending(table, batches, max_batches):
+        pairs = repost_graph(_batch(spark, f"{state_dir}/input", batch_id)).select("src", "dst").distinct()
+
+        def combine(labels, pairs, b=batch_id):
+            if labels is None:
+                return incremental.merge_labels(None, pairs, f"{state_dir}/rounds/{b}")
+            mapping = incremental.label_mapping(labels, pairs, f"{state_dir}/rounds/{b}")
+            day = F.try_to_date(F.lit(b[:8]), "yyyyMMdd").alias("day")
+            joined = incremental.joined_components(labels, mapping).select(day, "old_component", "component")
+            joined.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/history/{b}")
+            return incremental.relabel(labels, pairs, mapping)
+
+        table.merge(batch_id, lambda p=pairs: p, combine)
+    folders = [f"{state_dir}/history/{b}" for b in table.merged_batches()[1:]]
+    schema = "day date, old_component string, component string"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 DAILY_REPOST_UPSERT_SQL = MERGED_REPOSTS_SQL
 
 UPSERT_ROSTER_INTO_ACCOUNTS_SQL = f"""

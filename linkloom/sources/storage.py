@@ -42,6 +42,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under a folder."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def file_stamps(df: DataFrame) -> dict[str, str]:
     """The files that ``df`` reads, each with its size and change time, as the
     executors see them while scanning; files without rows are left out."""

@@ -11,6 +11,13 @@ table's folder, committed by Spark's ``_SUCCESS`` marker, so:
 
 The folder must be on shared storage; versions are plain Parquet tables.
 
+Writing the whole table for every batch costs more the longer the table lives. A
+table whose merge is associative can therefore be given that merge as ``fold``.
+A batch is then stored as a delta ``d-<seq>-<batch>`` of its own merged rows, and reading
+folds the deltas since the last whole version into it. Once the deltas are as large
+as that version, the next batch writes a whole one, so deltas at most double what
+a read takes in and every row is rewritten only as often as the table doubles.
+
 A table merged by key can be kept bucketed on that key. Each version is then
 also an external bucketed table in the session catalog over its own folder,
 and each batch is handed to the merge hash-partitioned on the key into the
@@ -25,6 +32,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +47,22 @@ def _sql_text(value: str) -> str:
 
 class VersionedTable:
     """Versions of one table under ``path``, optionally bucketed on
-    ``bucket_key`` into ``buckets`` buckets."""
-
-    def __init__(self, spark: SparkSession, path: str, bucket_key: str | None = None, buckets: int | None = None):
+    ``bucket_key`` into ``buckets`` buckets, and stored as deltas if ``fold``
+    merges rows into the table or, given None, with each other."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_key: str | None = None,
+        buckets: int | None = None,
+        fold: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.bucket_key = bucket_key
         self.buckets = buckets
+        self.fold = fold
         self._fixed_buckets: int | None = None
 
     def _bucket_count(self) -> int:
@@ -92,7 +109,7 @@ class VersionedTable:
     def _versions(self) -> list[tuple[int, str, str]]:
         found = []
         for name in storage.list_children(self.spark, self.path):
-            if not name.startswith("v-"):
+            if not name.startswith(("v-", "d-")):
                 continue
             seq, batch = name[2:].split("-", 1)
             full = f"{self.path}/{name}"
@@ -104,19 +121,44 @@ class VersionedTable:
         """Ids of the batches with a committed version, in merge order."""
         return [batch for _, batch, _ in self._versions()]
 
-    def current(self) -> DataFrame | None:
-        """The latest committed version, or None before the first batch."""
-        versions = self._versions()
+    def _since_whole(self, versions: list[tuple[int, str, str]]) -> list[str]:
+        """Folders of the last whole version and of the deltas after it."""
+        folders = [folder for _, _, folder in versions]
+        whole = max(i for i, folder in enumerate(folders) if folder.startswith(f"{self.path}/v-"))
+        return folders[whole:]
+
+    def _read(self, versions: list[tuple[int, str, str]]) -> DataFrame | None:
         if not versions:
             return None
-        return self._open(versions[-1][2])
+        whole, *deltas = map(self._open, self._since_whole(versions))
+        if not deltas:
+            return whole
+        if self.fold is None:
+            raise ValueError(f"{self.path} holds deltas; open it with the merge that they were written with")
+        return self.fold(whole, reduce(DataFrame.unionByName, deltas))
+
+    def current(self) -> DataFrame | None:
+        """The table after the last merged batch, or None before the first."""
+        return self._read(self._versions())
+
+    def after(self, batch_id: str) -> DataFrame:
+        """The table as it was after a merged batch."""
+        versions = self._versions()
+        last = [batch for _, batch, _ in versions].index(batch_id)
+        return self._read(versions[: last + 1])
+
+    def _takes_delta(self, versions: list[tuple[int, str, str]]) -> bool:
+        if self.fold is None or not versions:
+            return False
+        whole, *deltas = (storage.folder_size(self.spark, folder) for folder in self._since_whole(versions))
+        return sum(deltas) < whole
 
-    def merge(self, batch_id: str, batch: Callable[[], DataFrame], combine: Callable) -> DataFrame:
+    def merge(self, batch_id: str, batch: Callable[[], DataFrame], combine: Callable | None = None) -> DataFrame:
         """Merge one batch unless it is already merged; return the table.
 
-        ``combine(current_or_None, batch_df)`` returns the new table. For a
-        bucketed table ``batch_df`` is hash-partitioned on the bucket key into
-        the bucket count.
+        ``combine(current_or_None, batch_df)`` returns the new table (default
+        ``fold``). For a bucketed table ``batch_df`` is hash-partitioned on the bucket
+        key into the bucket count.
         """
         if "-" in batch_id or "/" in batch_id:
             raise ValueError(f"batch id must not contain '-' or '/': {batch_id!r}")
@@ -124,10 +166,11 @@ class VersionedTable:
         if any(b == batch_id for _, b, _ in versions):
             return self.current()
         seq = versions[-1][0] + 1 if versions else 0
-        previous = self.current()
-        out = f"{self.path}/v-{seq:05d}-{batch_id}"
         rows = batch()
         if self.bucket_key is not None:
             rows = rows.repartition(self._bucket_count(), self.bucket_key)
-        self._write(combine(previous, rows), out)
-        return self._open(out)
+        if combine is None and self._takes_delta(versions):
+            self._write(self.fold(None, rows), f"{self.path}/d-{seq:05d}-{batch_id}")
+        else:
+            self._write((combine or self.fold)(self._read(versions), rows), f"{self.path}/v-{seq:05d}-{batch_id}")
+        return self.current()

@@ -8,6 +8,7 @@ rows without a crawl time.
 from __future__ import annotations
 
 import datetime
+import random
 from pathlib import Path
 
 import pytest
@@ -100,7 +101,7 @@ def test_bucketed_merge_replaces_a_version_left_half_written(spark, root, scratc
 def test_bucketed_merge_shuffles_only_the_batch(spark, root, scratch, capsys):
     state = f"{scratch}/upsert"
     incremental.daily_repost_upsert(spark, root, state)
-    table = VersionedTable(spark, f"{state}/table", bucket_key="edge_key")
+    table = VersionedTable(spark, f"{state}/table", bucket_key="edge_key", fold=upsert_reposts)
     plans = []
 
     def combine(stored, batch):
@@ -115,6 +116,27 @@ def test_bucketed_merge_shuffles_only_the_batch(spark, root, scratch, capsys):
     assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
 
 
+def test_a_day_writes_its_own_rows_and_old_days_stay_readable(spark, scratch):
+    def batch(keys):
+        return spark.range(*keys).selectExpr(
+            "cast(id AS string) edge_key", "'1' src_id", "'a' src_name", "'2' dst_id", "'b' dst_name", "1L weight"
+        )
+
+    table = VersionedTable(spark, f"{scratch}/t", bucket_key="edge_key", buckets=2, fold=upsert_reposts)
+    table.merge("all", lambda: batch((0, 200_000)))
+    for day in ("d1", "d2", "d3"):
+        table.merge(day, lambda: batch((0, 100)))
+    sizes = {p.name: sum(f.stat().st_size for f in p.glob("part-*")) for p in Path(scratch, "t").glob("[vd]-*")}
+    assert sorted(sizes) == ["d-00001-d1", "d-00002-d2", "d-00003-d3", "v-00000-all"]
+    assert 100 * max(sizes[n] for n in sizes if n[0] == "d") < sizes["v-00000-all"]
+    assert [table.after(b).agg({"weight": "sum"}).first()[0] for b in ("all", "d2")] == [200_000, 200_200]
+    table.merge("d4", lambda: batch((0, 400_000)))
+    table.merge("d5", lambda: batch((0, 1)))
+    assert Path(scratch, "t", "v-00005-d5").exists()
+    assert table.current().count() == 400_000
+    assert table.current().agg({"weight": "sum"}).first()[0] == 600_301
+
+
 def test_incremental_labels_resume_and_equal_full_labels(spark, root, scratch):
     state = f"{scratch}/labels"
     incremental.incremental_component_labels(spark, root, state, max_batches=1)
@@ -139,3 +161,45 @@ def test_roster_upsert_equals_merging_both_lists(spark, data_dir, scratch):
     got = incremental.upsert_roster_into_accounts(spark, root, f"{scratch}/roster")
     both = spark.read.parquet(f"{root}/accounts.parquet").unionByName(spark.read.parquet(f"{root}/account_roster.parquet"))
     assert rows(got) == rows(clean.merge_repeated_accounts(both))
+
+
+def _merges_by_union_find(rows):
+    """Old and new labels of the components that each day joined."""
+    root, history, first = {}, set(), True
+
+    def find(v):
+        root.setdefault(v, v)
+        while root[v] != v:
+            v = root[v]
+        return v
+
+    for day in sorted({r[-1] for r in rows}, key=str):
+        old = {find(v) for v in list(root)}
+        for _, _, src, _, dst, _, crawled in rows:
+            if crawled == day and src.strip() and dst.strip():
+                low, high = sorted((find(src), find(dst)))
+                root[high] = low
+        after = {}
+        for v in old:
+            after.setdefault(find(v), []).append(v)
+        if not first:
+            history |= {(day.date(), v, new) for new, vs in after.items() if len(vs) > 1 for v in vs}
+        first = False
+    return history
+
+
+def test_merge_history_equals_union_find_and_grows_only_with_new_days(spark, scratch):
+    rng = random.Random(2)
+    days = [datetime.datetime(2026, 3, d, 1, tzinfo=UTC) for d in range(1, 5)]
+    data = [
+        (f"k{i}", "0", f"v{rng.randrange(90)}", "0", f"v{rng.randrange(90)}", 1, rng.choice(days)) for i in range(90)
+    ]
+    schema = "edge_key string, src_id string, src_name string, dst_id string, dst_name string, weight bigint, crawled_at timestamp"
+    spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{scratch}/data/reposts.parquet")
+    want = _merges_by_union_find(data)
+    state = f"{scratch}/history"
+    partial = set(rows(incremental.component_merge_history(spark, f"{scratch}/data", state, max_batches=2)))
+    assert partial == {r for r in want if r[0] == days[1].date()}
+    for _ in range(2):
+        got = rows(incremental.component_merge_history(spark, f"{scratch}/data", state))
+        assert set(got) == want and len(want) > 5 and max(got.values()) == 1
