@@ -30,7 +30,7 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_changelog(spark: SparkSession, root: str, purpose: str, build, keys, schema: str) -> DataFrame:
     state = storage.new_state_dir(spark, purpose)
-    query = jobs.start_changelog(build(_stream(spark, root)), f"{state}/out", f"{state}/checkpoint")
+    query = jobs.start_changelog(build(_stream(spark, root)), f"{state}/out", f"{state}/checkpoint", keys=keys)
     query.awaitTermination()
     return jobs.read_changelog(spark, f"{state}/out", keys, schema)
 
@@ -51,14 +51,9 @@ def stream_weighted_degree(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_repost_volume(spark: SparkSession, root: str) -> DataFrame:
     """Rows, total weight and distinct relations per crawl day."""
-    per_key = _run_changelog(
-        spark,
-        root,
-        "stream-daily",
-        jobs.daily_volume_updates,
-        ["day", "edge_key"],
-        "day date, edge_key string, n_rows bigint, weight bigint",
-    )
+    state = storage.new_state_dir(spark, "stream-daily")
+    jobs.start_daily_volume(_stream(spark, root), f"{state}/out", f"{state}/checkpoint").awaitTermination()
+    per_key = jobs.read_changelog(spark, f"{state}/out", jobs.DAILY_VOLUME_KEYS, jobs.DAILY_VOLUME_SCHEMA)
     return jobs.daily_volume_result(per_key)
 
 

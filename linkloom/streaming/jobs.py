@@ -5,7 +5,9 @@ keeps its result current after each micro-batch. Results are written as a
 change log: each micro-batch writes the rows it changed into its own epoch
 folder, replacing that folder if the epoch is replayed, so a restart from
 the checkpoint neither loses nor double counts rows. The current result is
-the latest version of every key (``read_changelog``).
+the latest version of every key (``read_changelog``). Every ``SNAPSHOT_EVERY`` epochs it is
+stored as a snapshot, so reading takes in one snapshot and the few changes after
+it, however long the stream has run.
 
 Streaming state lives in Spark's state store under the checkpoint folder;
 for large deployments set ``spark.sql.streaming.stateStore.providerClass``
@@ -14,6 +16,10 @@ to the RocksDB provider so state spills to local disk instead of the heap.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +38,7 @@ REPOSTS_SCHEMA = (
     "weight bigint, crawled_at timestamp"
 )
 EPOCH_COLUMN = "_epoch"
+SNAPSHOT_EVERY = 20
 
 
 def read_repost_stream(
@@ -50,33 +57,70 @@ def read_repost_stream(
     )
 
 
-def _changelog_writer(out_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/{EPOCH_COLUMN}={epoch_id:012d}")
+def _epochs(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Epochs with a completely written table under ``folder``, and its path."""
+    names = [n for n in storage.list_children(spark, folder) if n.startswith(f"{EPOCH_COLUMN}=")]
+    return {int(n.split("=")[1]): f"{folder}/{n}" for n in names if storage.is_complete(spark, f"{folder}/{n}")}
+
 
-    return write
+def _epoch_path(folder: str, epoch_id: int) -> str:
+    return f"{folder}/{EPOCH_COLUMN}={epoch_id:012d}"
 
 
 def start_changelog(
-    updates: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, name: str | None = None
+    updates: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    name: str | None = None,
+    keys: list[str] | None = None,
+    after_epoch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start a streaming aggregation in update mode, logging every updated
-    row under ``out_dir`` after each micro-batch."""
+    row under ``out_dir`` after each micro-batch.
+
+    With ``keys``, the columns that identify a row of the result, snapshots are stored.
+    ``after_epoch`` is called once the changes of an epoch are written, and again if
+    the epoch is replayed.
+    """
+    spark = updates.sparkSession
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_epoch_path(f"{out_dir}/changes", epoch_id))
+        if keys and epoch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            current = _latest(spark, out_dir, keys, before=epoch_id)
+            current.write.mode("overwrite").parquet(_epoch_path(f"{out_dir}/snapshots", epoch_id))
+        if after_epoch:
+            after_epoch(epoch_id)
+
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.foreachBatch(_changelog_writer(out_dir)).start()
+    return writer.foreachBatch(write).start()
+
+
+def _latest(spark: SparkSession, out_dir: str, keys: list[str], before: int | None = None) -> DataFrame | None:
+    """The latest version of every key in the last snapshot (of an epoch earlier than
+    ``before``) and the changes since, or None without any."""
+    snapshots = {e: p for e, p in _epochs(spark, f"{out_dir}/snapshots").items() if before is None or e < before}
+    start = max(snapshots, default=-1)
+    parts = [(e, p) for e, p in _epochs(spark, f"{out_dir}/changes").items() if e > start]
+    logs = [spark.read.option("basePath", f"{out_dir}/changes").parquet(*(p for _, p in parts))] if parts else []
+    if snapshots:
+        logs.append(spark.read.option("basePath", f"{out_dir}/snapshots").parquet(snapshots[start]))
+    if not logs:
+        return None
+    log = reduce(DataFrame.unionByName, logs)
+    values = [c for c in log.columns if c not in keys and c != EPOCH_COLUMN]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH_COLUMN).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
 def read_changelog(spark: SparkSession, out_dir: str, keys, schema: str) -> DataFrame:
     """The current result: the latest logged version of every key."""
-    if not storage.exists(spark, f"{out_dir}/changes"):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(f"{out_dir}/changes")
-    values = [c for c in log.columns if c not in keys and c != EPOCH_COLUMN]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH_COLUMN).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    latest = _latest(spark, out_dir, list(keys))
+    return spark.createDataFrame([], schema) if latest is None else latest
 
 
 # --------------------------------------------------------------------------
@@ -114,14 +158,22 @@ def _utc_date(ts: Column) -> Column:
 
 
 def daily_volume_updates(stream: DataFrame) -> DataFrame:
-    """Per UTC day and edge key, row count and weight so far. There is no
-    watermark: a row counts in its day however late it comes, and the state
-    keeps one row per day and edge key."""
+    """Per UTC day and edge key, row count, weight and latest crawl time so far.
+    There is no watermark: a row counts in its day however late it comes, and the
+    state keeps one row per day and edge key."""
     dated = stream.where(F.col("crawled_at").isNotNull())
     per_key = dated.groupBy(F.window("crawled_at", "1 day").alias("w"), trim_field("edge_key").alias("edge_key")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(F.coalesce("weight", F.lit(0))).cast("bigint").alias("weight")
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.coalesce("weight", F.lit(0))).cast("bigint").alias("weight"),
+        F.max("crawled_at").alias("latest"),
     )
-    return per_key.select(_utc_date(F.col("w.start")).alias("day"), "edge_key", "n_rows", "weight")
+    return per_key.select(_utc_date(F.col("w.start")).alias("day"), "edge_key", "n_rows", "weight", "latest")
+
+
+DAILY_VOLUME_KEYS = ["day", "edge_key"]
+DAILY_VOLUME_SCHEMA = "day date, edge_key string, n_rows bigint, weight bigint, latest timestamp"
+FINAL_DAYS_SCHEMA = "day date, n_rows bigint, total_weight bigint, n_edge_keys bigint, state string"
+LATENESS_DAYS = 5
 
 
 def daily_volume_result(per_key: DataFrame) -> DataFrame:
@@ -133,6 +185,58 @@ def daily_volume_result(per_key: DataFrame) -> DataFrame:
     )
 
 
+def start_daily_volume(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, lateness_days: int = LATENESS_DAYS
+) -> StreamingQuery:
+    """Count reposts per UTC day and settle each day's figures.
+
+    A day is open while rows for it may still come. Once the latest crawl time seen is
+    ``lateness_days`` past its end, its figures are published as ``final``. A row that
+    comes later still counts, and the day is published again as ``corrected``. The
+    published figures are in ``read_final_days``, the current ones of all days in
+    ``read_changelog``.
+
+    Between epochs only the calendar is kept: the latest crawl time, and which days
+    are open or final.
+    """
+    spark = stream.sparkSession
+
+    def settle(epoch_id: int) -> None:
+        earlier = [e for e in map(int, storage.list_children(spark, f"{out_dir}/calendar")) if e < epoch_id]
+        text = storage.read_text(spark, f"{out_dir}/calendar/{max(earlier):012d}") if earlier else None
+        calendar = json.loads(text) if text else {"latest": 0, "open": [], "final": []}
+        changes = spark.read.parquet(_epoch_path(f"{out_dir}/changes", epoch_id))
+        days = changes.groupBy(F.unix_date("day").alias("day")).agg(F.max(F.unix_micros("latest")).alias("latest")).collect()
+        touched = {r["day"] for r in days}
+        latest = max([calendar["latest"], *(r["latest"] for r in days)])
+        final = set(calendar["final"])
+        still_open = set(calendar["open"]) | touched - final
+        settled = {day for day in still_open if (day + 1 + lateness_days) * 86_400_000_000 <= latest}
+        publish = settled | touched & final
+        if publish:
+            rows = _latest(spark, out_dir, DAILY_VOLUME_KEYS).where(F.unix_date("day").isin(sorted(publish)))
+            state = F.when(F.unix_date("day").isin(sorted(settled)), "final").otherwise("corrected")
+            daily_volume_result(rows).withColumn("state", state).write.mode("overwrite").parquet(
+                _epoch_path(f"{out_dir}/final", epoch_id)
+            )
+        calendar = {"latest": latest, "open": sorted(still_open - settled), "final": sorted(final | settled)}
+        storage.write_text(spark, f"{out_dir}/calendar/{epoch_id:012d}", json.dumps(calendar))
+
+    updates = daily_volume_updates(stream)
+    return start_changelog(updates, out_dir, checkpoint_dir, available_now, keys=DAILY_VOLUME_KEYS, after_epoch=settle)
+
+
+def read_final_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last published figures of every day that is final, and whether late rows
+    have corrected them."""
+    published = list(_epochs(spark, f"{out_dir}/final").values())
+    if not published:
+        return spark.createDataFrame([], FINAL_DAYS_SCHEMA)
+    log = spark.read.option("basePath", f"{out_dir}/final").parquet(*published)
+    row = F.struct("n_rows", "total_weight", "n_edge_keys", "state")
+    return log.groupBy("day").agg(F.max_by(row, EPOCH_COLUMN).alias("r")).select("day", "r.*")
+
+
 def hourly_target_updates(stream: DataFrame) -> DataFrame:
     """Per UTC clock hour and target key, the weight so far."""
     rows = stream.where((clean_name("dst_name") != "") & F.col("crawled_at").isNotNull())

@@ -91,3 +91,38 @@ def test_late_rows_are_flagged_against_earlier_batches(spark, scratch):
         jobs.start_late_rows(jobs.read_repost_stream(spark, str(landing)), out, ckpt).awaitTermination()
     late = {(r.edge_key, r.behind_seconds) for r in jobs.read_late_rows(spark, out).collect()}
     assert late == {("k4", 2 * 86400)}
+
+
+def _volume_run(spark, landing, out, ckpt, name, day, key="k1"):
+    _land(spark, landing, name, [(key, "1", "Ann", "2", "Bo", 1, _t(day, 10))])
+    jobs.start_daily_volume(jobs.read_repost_stream(spark, str(landing)), out, ckpt).awaitTermination()
+    return {(r.day.day, r.state, r.n_rows, r.n_edge_keys) for r in jobs.read_final_days(spark, out).collect()}
+
+
+def test_days_become_final_and_late_rows_correct_them(spark, scratch):
+    landing = Path(scratch) / "landing"
+    landing.mkdir()
+    run = [spark, landing, f"{scratch}/out", f"{scratch}/ckpt"]
+    assert _volume_run(*run, "a", 1) == set()
+    assert _volume_run(*run, "b", 6) == set()
+    assert _volume_run(*run, "c", 7) == {(1, "final", 1, 1)}
+    assert _volume_run(*run, "d", 1, "k2") == {(1, "corrected", 2, 2)}
+    assert _volume_run(*run, "e", 20) == {(1, "corrected", 2, 2), (6, "final", 1, 1), (7, "final", 1, 1)}
+    per_key = jobs.read_changelog(spark, run[2], jobs.DAILY_VOLUME_KEYS, jobs.DAILY_VOLUME_SCHEMA)
+    assert {(r.day.day, r.n_rows) for r in jobs.daily_volume_result(per_key).collect()} == {(1, 2), (6, 1), (7, 1), (20, 1)}
+
+
+def test_reading_takes_in_one_snapshot_and_newer_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    landing = Path(scratch) / "landing"
+    landing.mkdir()
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for i in range(5):
+        _land(spark, landing, f"f{i}", FIRST if i % 2 else SECOND)
+        updates = jobs.merge_reposts_updates(jobs.read_repost_stream(spark, str(landing)))
+        jobs.start_changelog(updates, out, ckpt, keys=["edge_key"]).awaitTermination()
+    got = jobs.read_changelog(spark, out, ["edge_key"], jobs.MERGED_REPOSTS_SCHEMA)
+    both = spark.createDataFrame(2 * FIRST + 3 * SECOND, SCHEMA)
+    assert rows(got) == rows(clean.merge_repeated_reposts(both))
+    epochs = sorted({Path(f).parent.name[-2:] + Path(f).parent.parent.name[0] for f in got.inputFiles()})
+    assert epochs == ["03s", "04c"]
