@@ -12,6 +12,8 @@ Jobs, in workflow order:
   clusters        EDGES OUT                Hash-to-Min cluster lines
   cluster-report  VERTICES EDGES CLUSTERS OUT
   raw-to-report   VERTICES EDGES OUTDIR    the whole sequence in one job
+  raw-to-filled   VERTICES EDGES OUT       merge both, then fill unknown ids by exact name
+  graph-files     EDGES OUTDIR             labels, clusters and report, one file each
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ JOBS = {
     "clusters": (jobs.clusters_job, 2, 2),
     "cluster-report": (jobs.cluster_report_job, 4, 4),
     "raw-to-report": (jobs.raw_to_report_job, 3, 3),
+    "raw-to-filled": (jobs.raw_to_filled_job, 3, 3),
+    "graph-files": (jobs.graph_files_job, 2, 2),
 }
 
 

@@ -204,3 +204,61 @@ def raw_to_report_job(
     vertices = reports.posts_vertices(report_rows, merged_accounts)
     report = storage.write_once(reports.component_report(report_labels(report_rows, state_dir), vertices), f"{state_dir}/report")
     _write_report(report, f"{output_dir}/report.txt")
+
+
+def fill_raw_ids(accounts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Merge parsed account and repost lines and fill only unknown ids, by exact
+    name: one row per edge key."""
+    return identity.fill_missing_ids(clean.merge_repeated_reposts(edges), clean.merge_repeated_accounts(accounts))
+
+
+def raw_to_filled_job(
+    spark: SparkSession, accounts_path: str, edges_path: str, output_path: str, on_error: str = "fail"
+) -> None:
+    """Raw vertex and edge exports to merged reposts whose unknown ids are
+    filled by exact name, as part files and as one file."""
+    filled = fill_raw_ids(_vertices(spark, accounts_path, on_error), _edges(spark, edges_path, on_error))
+    _deliver(filled, output_path, EDGE_COLUMNS)
+
+
+GRAPH_FILES = ("labels", "clusters", "report")
+
+
+def write_graph_files(edges: DataFrame, output_dir: str, key: str = "hash32", state_dir: str | None = None) -> None:
+    """Deliver the graph of parsed repost lines as three single text files:
+    ``labels`` (``name,component``), ``clusters`` (``v,member,...``) and ``report``
+    (``size,total,name:weight,...``, smallest component first).
+
+    The report and the labels share one run of component rounds. Fails before any
+    work if a file exists, and before anything is written if a name needs quoting.
+    """
+    spark = edges.sparkSession
+    for name in GRAPH_FILES:
+        if storage.exists(spark, f"{output_dir}/{name}"):
+            raise FileExistsError(f"{output_dir}/{name}")
+    state_dir = state_dir or storage.new_state_dir(spark, "graph-files")
+    rows = staged_report_edges(edges, state_dir, key)
+    components = report_labels(rows, state_dir)
+    named = components.join(reports.vertex_names(rows), "v").select("name", "component")
+    textio.check_writable(named, ["name"])
+    textio.export_single_file(textio.to_lines(named, ["name", "component"]), f"{output_dir}/labels", order_by=["line"])
+
+    clusters = graph.hash_to_min_clusters(rows.select("src", "dst"), f"{state_dir}/clusters")
+    members = F.array_join(F.transform("members", lambda m: m.cast("string")), ",")
+    lines = clusters.select("v", F.concat_ws(",", F.col("v").cast("string"), members).alias("line"))
+    textio.export_single_file(lines, f"{output_dir}/clusters", order_by=["v"])
+
+    report = storage.write_once(reports.component_report(components, reports.degree_vertices(rows)), f"{state_dir}/report")
+    _write_report(report, f"{output_dir}/report")
+
+
+def graph_files_job(
+    spark: SparkSession,
+    edges_path: str,
+    output_dir: str,
+    key: str = "hash32",
+    state_dir: str | None = None,
+    on_error: str = "fail",
+) -> None:
+    """A raw edge export to component labels, clusters and component report."""
+    write_graph_files(_edges(spark, edges_path, on_error), output_dir, key, state_dir)

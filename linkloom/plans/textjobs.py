@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import clean, identity, reports
-from linkloom.plans import components
+from linkloom.plans import components, jobs
 from linkloom.plans.cleaning import MERGED_ACCOUNTS_SQL
-from linkloom.plans.components import clusters_sql, hash_key
-from linkloom.plans.reports import COMPONENT_REPORT_BY_POSTS_SQL
-from linkloom.plans.reports import report_labels, staged_report_edges
+from linkloom.plans.components import COMPONENT_LABELS_HASH32_SQL, clusters_sql, hash_key
+from linkloom.plans.identity import FILL_MISSING_IDS_SQL
+from linkloom.plans.reports import (
+    COMPONENT_REPORT_BY_POSTS_SQL,
+    COMPONENT_REPORT_HASH32_SQL,
+    report_labels,
+    staged_report_edges,
+)
 from linkloom.sources import storage, textio
 from linkloom.sources.tables import read_table
 
@@ -160,3 +165,36 @@ def raw_to_component_report(spark: SparkSession, root: str) -> DataFrame:
     edges = textio.read_edge_lines(read_table(spark, root, "repost_lines"), on_error="drop")
     return workflow_report(accounts, edges)
 
+
+def raw_to_filled_reposts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw vertex and edge lines to merged reposts whose unknown ids are filled by
+    exact name, skipping lines that do not parse."""
+    return jobs.fill_raw_ids(read_account_lines(spark, root), read_repost_lines(spark, root))
+
+
+RAW_TO_FILLED_REPOSTS_SQL = f"""
+WITH accounts AS ({READ_ACCOUNT_LINES_SQL}), reposts AS ({READ_REPOST_LINES_SQL}) SELECT * FROM ({FILL_MISSING_IDS_SQL})
+"""
+
+
+def raw_to_hash_keyed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw edge lines to hash-keyed labels, clusters and component report, each
+    delivered as one text file; ``(file, line)`` as read back."""
+    out = f"{storage.new_state_dir(spark, 'graph-files')}/files"
+    jobs.write_graph_files(read_repost_lines(spark, root), out)
+    files = [
+        textio.read_lines(spark, f"{out}/{name}").select(F.lit(name).alias("file"), "line") for name in jobs.GRAPH_FILES
+    ]
+    return files[0].unionByName(files[1]).unionByName(files[2])
+
+
+RAW_TO_HASH_KEYED_FILES_SQL = f"""
+WITH reposts AS ({READ_REPOST_LINES_SQL})
+SELECT 'labels' AS file, name || ',' || CAST(component AS VARCHAR) AS line FROM ({COMPONENT_LABELS_HASH32_SQL})
+UNION ALL
+SELECT 'clusters', CAST(v AS VARCHAR) || ',' || array_to_string(members, ',') FROM ({READ_CLUSTER_LINES_SQL})
+UNION ALL
+SELECT 'report', CAST(size AS VARCHAR) || ',' || CAST(total_weight AS VARCHAR) || ',' ||
+       array_to_string(list_transform(members, lambda m: m.name || ':' || CAST(m.weight AS VARCHAR)), ',')
+FROM ({COMPONENT_REPORT_HASH32_SQL})
+"""

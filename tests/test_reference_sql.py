@@ -59,6 +59,8 @@ SINGLE_PASS = [
 
 # Iterative jobs whose results depend most on the rules for odd ids and names.
 GRAPH = [
+    (textjobs, "raw_to_filled_reposts", None),
+    (textjobs, "raw_to_hash_keyed_files", None),
     (identity, "resolve_account_identities", None),
     (identity, "account_master_records", None),
     (analytics, "hub_exposure", None),
