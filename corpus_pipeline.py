@@ -27,12 +27,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates: five-word shingles,
     similar from 0.8. The one with the smallest id stays; rows without an id
-    all stay."""
+    all stay. Of several rows with one id, that with the smallest text stays.
+
+    Which ids go is settled on ids alone and stored first, so Spark knows how few they
+    are and need not shuffle the texts to leave them out."""
     groups = jaccard.similar_documents(docs, words=5, percent=80)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    rest = docs.join(copies, "doc_id", "left_anti")
-    same_id = rest.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return same_id.unionByName(rest.where("doc_id IS NULL")).select(docs.columns)
+    copies = stored(groups.where("component_id < doc_id").select("doc_id").distinct(), "copies")
+    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = stored(ids.where("n > 1").select("doc_id"), "repeated-ids")
+    rest = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    one_row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")
+    of_several = rest.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(one_row).select("row.*")
+    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(of_several)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
