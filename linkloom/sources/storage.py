@@ -12,11 +12,16 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
+#: Bytes that one step of a file copy holds in memory.
+COPY_BYTES = 8 * 2**20
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -82,6 +87,43 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return stored
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, by which tasks on any node can open it."""
+    fs, p = _fs_and_path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
+def open_in_task(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The Arrow file system of a qualified path and the path within it."""
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(uri)
+
+
+def join_parts(spark: SparkSession, folder: str) -> str:
+    """Copy the part files of ``folder`` end to end, in the order of their
+    numbers, into one new file there, and return its name.
+
+    One task copies them in small steps, so neither the driver nor the task ever
+    holds a part. Every attempt writes a file of its own name.
+    """
+    source = qualified(spark, folder)
+
+    def copy(_):
+        fs, root = open_in_task(source)
+        files = fs.get_file_info(pafs.FileSelector(root))
+        parts = [f for f in files if f.base_name.startswith("part-")]
+        name = f"joined-{uuid.uuid4().hex}"
+        with fs.open_output_stream(f"{root}/{name}", compression=None) as out:
+            for part in sorted(parts, key=lambda f: int(f.base_name.split("-")[1])):
+                with fs.open_input_stream(part.path, compression=None) as data:
+                    while piece := data.read(COPY_BYTES):
+                        out.write(piece)
+        yield pa.RecordBatch.from_pydict({"name": [name]})
+
+    return spark.range(0, 1, 1, 1).mapInArrow(copy, "name string").collect()[0]["name"]
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty if it is absent."""
     fs, p = _fs_and_path(spark, path)

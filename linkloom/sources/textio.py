@@ -181,23 +181,21 @@ def export_single_file(lines: DataFrame, path: str, order_by=None) -> None:
     """Deliver a ``line`` column as exactly one text file at ``path``, in
     the order of ``order_by`` when given.
 
-    One file has one writer, so a single task sorts the lines, spilling to disk
-    where they exceed its memory, and writes them. Fails if ``path`` exists.
+    Executors sort ranges of the lines in parallel and write a part each; one
+    task then copies the finished parts in order, whatever their size. Fails if
+    ``path`` exists.
     """
     spark = lines.sparkSession
     if storage.exists(spark, path):
         raise FileExistsError(path)
-    ordered = lines.repartition(1).sortWithinPartitions(*order_by) if order_by else lines.coalesce(1)
+    ordered = lines.orderBy(*order_by) if order_by else lines
     parts = f"{path}.parts-{uuid.uuid4().hex}"
     ordered.select("line").write.mode("errorifexists").text(parts)
-    fs, parts_path = storage._fs_and_path(spark, parts)
-    files = [s.getPath() for s in fs.listStatus(parts_path) if s.getPath().getName().startswith("part-")]
-    if len(files) != 1:
-        raise RuntimeError(f"expected one part file under {parts}, found {len(files)}")
+    fs, whole = storage._fs_and_path(spark, f"{parts}/{storage.join_parts(spark, parts)}")
     _, target = storage._fs_and_path(spark, path)
-    if not fs.rename(files[0], target):
-        raise RuntimeError(f"could not move {files[0]} to {path}")
-    fs.delete(parts_path, True)
+    if not fs.rename(whole, target):
+        raise RuntimeError(f"could not move {whole} to {path}")
+    fs.delete(whole.getParent(), True)
 
 
 def number_in_order(df: DataFrame, order_by, staging_path: str) -> DataFrame:

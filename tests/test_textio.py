@@ -84,6 +84,21 @@ def test_single_file_keeps_order_and_refuses_existing_target(spark, scratch):
         textio.export_single_file(df.select("line"), target)
 
 
+def test_single_file_joins_parts_sorted_by_many_tasks(spark, scratch):
+    df = spark.range(0, 5000, numPartitions=7).selectExpr("CAST(id AS STRING) AS line", "-id AS place")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df.orderBy("place").select("line").write.text(f"{scratch}/parts")
+        textio.export_single_file(df, f"{scratch}/with space.txt", order_by=["place"])
+        textio.export_single_file(df.limit(0), f"{scratch}/empty.txt", order_by=["place"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(scratch, "parts").glob("part-*"))) > 1
+    assert Path(scratch, "with space.txt").read_text() == "".join(f"{i}\n" for i in reversed(range(5000)))
+    assert Path(scratch, "empty.txt").read_text() == ""
+    assert not list(Path(scratch).glob("*.parts-*"))
+
+
 def test_cluster_lines_round_trip(spark, scratch):
     clusters = spark.createDataFrame([(-5, [-5, 3, 7]), (3, [-5]), (7, [-5])], "v bigint, members array<bigint>")
     out = f"{scratch}/clusters"
