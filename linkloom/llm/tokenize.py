@@ -6,6 +6,8 @@ laid end to end. ``ChunkEncoder`` sends each different chunk to the library
 once per worker and keeps its ids in two generations of bounded size, so
 frequent chunks stay while rare ones go. A run of Latin letters is always one
 piece of the split, so such a run goes straight to the library's merge model.
+Tokens that the tokenizer file adds, such as an end-of-text marker, are cut out
+of a text first, as the library does.
 """
 
 from __future__ import annotations
@@ -40,8 +42,13 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {t.content: _packed([i]) for i, t in added.items()}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(longest_first)})") if added else None
+        #: Added tokens that take in their surroundings are left to the library.
+        self.whole = any(t.normalized or t.single_word or t.lstrip or t.rstrip for t in added.values())
         self.chunks = LEADING_SPACE if self._keeps_space() else DROPPED_SPACE
         self.lowers = self._ids("A") == self._ids("a")
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -58,7 +65,18 @@ class ChunkEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; NULL and empty texts have none."""
-        chunks = self.chunks.findall(text) if text else []
+        if not text:
+            return b""
+        if self.whole:
+            return _packed(self._ids(text))
+        if any(token in text for token in self.added):
+            pieces = self.cuts.split(text)
+            return b"".join(self.added[p] if i % 2 else self._encode_piece(p) for i, p in enumerate(pieces))
+        return self._encode_piece(text)
+
+    def _encode_piece(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
+        chunks = self.chunks.findall(text)
         missing = set(chunks).difference(self.young)
         if missing:
             if len(self.young) > GENERATION:

@@ -15,6 +15,7 @@ import zlib
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from linkloom.llm import decontaminate, jaccard, packing, pii, quality, repeats, sharding, token_files, toxicity, warc
 from linkloom.llm.tokenize import ChunkEncoder
@@ -65,8 +66,11 @@ def test_memoised_ids_equal_those_of_whole_texts(name):
     encode = ChunkEncoder(tokenizer(name))
     rng = random.Random(3)
     odd = ["".join(rng.choices(" \n\tab'stÉé,.$1\x1c\x85　́", k=rng.randint(1, 30))) for _ in range(3000)]
-    for text in ["", "Don't  stop,\n\n now! ", "ΟΔΟΣ İs <|endoftext|>", *odd]:
-        want = encode.tokenizer.encode(text, add_special_tokens=False).ids
+    marked = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>  a", " <|startoftext|>a\n<|ENDOFTEXT|>", "x <|endoftext|>"]
+    marked += ["<|endoftext|>".join(odd[i : i + 3]) for i in range(0, 300, 3)]
+    plain = Tokenizer.from_file(tokenizer(name))
+    for text in ["", "Don't  stop,\n\n now! ", "ΟΔΟΣ İs <|endoftext|>", *marked, *odd]:
+        want = plain.encode(text, add_special_tokens=False).ids
         assert encode.encode(text) == b"".join(i.to_bytes(4, "little") for i in want), repr(text)
 
 
