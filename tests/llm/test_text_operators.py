@@ -6,12 +6,14 @@ All texts, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
 import itertools
 import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,6 +191,27 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
+def test_archives_of_random_pages_equal_brute_force(spark, scratch):
+    rng = random.Random(12)
+    bodies = ["", None, "é", "HTTP\r\n\r\nWARC/1.1\r\n", "long " * 500_000, *(f"<p>{i}</p>" for i in range(30))]
+    pages = [(rng.choice([None, *range(60)]), f"http://a.test/{i}", rng.choice(bodies)) for i in range(300)]
+    largest = collections.defaultdict(lambda: -1)
+    for page_id, _, html in pages:
+        largest[html or ""] = max(largest[html or ""], -1 if page_id is None else page_id)
+    want = collections.Counter()
+    for page_id, url, html in pages:
+        payload, original = (html or "").encode(), largest[html or ""]
+        stored = page_id is None or page_id == original
+        want[page_id, url, len(payload), warc.payload_digest(payload), None if stored else original, payload if stored else b""] += 1
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3)
+    warc.write_archives(frame, f"{scratch}/warc", records_per_file=40)
+    got = warc.read_archives(spark, f"{scratch}/warc").drop("record_type").collect()
+    assert collections.Counter((*r[:5], bytes(r["body"])) for r in got) == want
+    files = list(Path(scratch, "warc").glob("*.warc.gz"))
+    blocks = [m for f in files for m in gzip.decompress(f.read_bytes()).split(b"WARC/1.1\r\nWARC-Type")[1:]]
+    assert len(files) > 3 and len(blocks) == len(pages)
+
+
 def test_quality_measurements_equal_brute_force(docs, empty):
     want = {}
     for doc_id, text, *_ in texts():
