@@ -6,9 +6,9 @@ benchmark item when some of its words were replaced. Every position of every
 document is probed against the hashed items, and each hit is verified by
 comparing the words of the whole aligned overlap.
 
-The benchmark is the small side. It is split into blocks of bounded size, each
-of which is broadcast, so documents are neither shuffled nor cut whatever the
-size of the benchmark.
+The hashes of the benchmark are split into blocks of bounded size, each of which
+is broadcast, so documents are neither shuffled nor cut whatever the size of the
+benchmark. Its words are only joined to the few overlaps that a hash has found.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.common import computed_once
+from linkloom.llm.common import computed_once, stored
 
 #: Word offsets that each seed compares. Together they find every passage with
 #: 12 equal words or more, four in five of the passage.
@@ -40,22 +40,22 @@ def _words(text: str) -> Column:
     return computed_once(F.split(spaced, " ", -1))
 
 
-def _seeded(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per seed and word position of ``words``: ``at`` and ``hash``."""
+def _starts(rows: DataFrame) -> DataFrame:
+    """One row per word position ``at`` at which the shortest seed fits."""
     span = min(seed[-1] for seed in SEEDS)
-    starts = rows.where(F.size("words") > span).select(
-        *keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - span - 1)).alias("at")
-    )
-    hashes = F.array(
-        *(
-            F.when(
-                F.size("words") > F.col("at") + seed[-1],
-                F.xxhash64(F.lit(n), *(F.get("words", F.col("at") + i) for i in seed)),
-            )
-            for n, seed in enumerate(SEEDS)
+    long_enough = rows.where(F.size("words") > span)
+    return long_enough.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - span - 1)).alias("at"))
+
+
+def _hashes(at: Column) -> list[Column]:
+    """The hash of every seed at a position of ``words``; NULL where it does not fit."""
+    return [
+        F.when(
+            (at >= 0) & (F.size("words") > at + seed[-1]),
+            F.xxhash64(F.lit(n), *(F.get("words", at + i) for i in seed)),
         )
-    )
-    return starts.select(*keep, "words", "at", F.explode(hashes).alias("hash")).where("hash IS NOT NULL")
+        for n, seed in enumerate(SEEDS)
+    ]
 
 
 def _equal_places(a: Column, b: Column) -> Column:
@@ -120,46 +120,50 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) ->
         .where(F.size("words") >= min_words)
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
+        .select(F.monotonically_increasing_id().alias("item"), "item_id", F.col("words").alias("item_words"))
+    )
+    items = stored(items, "benchmark-items")
+    aligned = _alignments(docs.select("doc_id", _words("text").alias("words")), items, min_words)
+    there = F.slice("item_words", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("here"))
+    equal = computed_once(_equal_places(F.col("here"), there))
+    position = F.greatest("shift", F.lit(0)).alias("position")
+    enough = aligned.join(items, "item").select("doc_id", "item_id", position, equal.alias("equal"))
+    passages = enough.where(F.size("equal") >= min_words).select(
+        "doc_id", "item_id", "position", computed_once(_best_passage(F.col("equal"))).alias("o")
     )
-    n_hashes = items.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0] * len(SEEDS)
-    blocks = max(1, -(-n_hashes // BLOCK_ROWS))
-    probes = _seeded(docs.select("doc_id", _words("text").alias("words")), "doc_id")
-    found = [
-        _hits(probes, items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block), min_words)
-        for block in range(blocks)
-    ]
     best = F.max(F.struct("o.matched", "o.length", (F.col("o.before") - F.col("position")).alias("before"))).alias("best")
     return (
-        reduce(DataFrame.unionByName, found)
-        .where(F.col("o.matched") >= min_words)
+        passages.where(F.col("o.matched") >= min_words)
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.matched", "best.length", (-F.col("best.before")).alias("position"))
     )
 
 
-def _hits(probes: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
-    """Probes that meet an item of one block, with the best passage of
-    their aligned overlap. Seeds that hit the same alignment are merged
-    before it is verified."""
-    seeds = _seeded(items.withColumnRenamed("item_id", "item"), "item").select(
-        "hash", F.col("item").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item_words")
-    )
-    met = probes.join(F.broadcast(seeds), "hash")
-    shift = F.col("at") - F.col("item_at")
-    start, skipped = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
-    n = F.least(F.size("words") - start, F.size("item_words") - skipped)
-    aligned = met.select(
-        "doc_id",
-        "item_id",
-        shift.alias("shift"),
-        F.slice("words", start + 1, n).alias("here"),
-        F.slice("item_words", skipped + 1, n).alias("there"),
-    )
-    aligned = aligned.groupBy("doc_id", "item_id", "shift").agg(
-        F.first("here").alias("here"), F.first("there").alias("there")
-    )
-    equal = computed_once(_equal_places(F.col("here"), F.col("there")))
-    position = F.greatest("shift", F.lit(0)).alias("position")
-    enough = aligned.select("doc_id", "item_id", position, equal.alias("equal")).where(F.size("equal") >= min_words)
-    return enough.select("doc_id", "item_id", "position", computed_once(_best_passage(F.col("equal"))).alias("o"))
+def _alignments(docs: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """Every way to lay an item along a document so that a seed agrees: the
+    ``shift`` of the item and the document's words ``here`` under it.
+
+    Where a seed also agrees one word earlier, the earlier hit stands for both,
+    so a copied passage gives one hit a seed and not one a word.
+    """
+    at = F.col("at")
+    seeds = _starts(items.select("item", F.col("item_words").alias("words")))
+    pairs = F.array(*(F.struct(h.alias("hash"), b.alias("before")) for h, b in zip(_hashes(at), _hashes(at - 1))))
+    seeds = seeds.select("item", F.size("words").alias("item_size"), at.alias("item_at"), F.inline(pairs))
+    seeds = seeds.where("hash IS NOT NULL")
+    n_words = items.agg(F.coalesce(F.sum(F.size("item_words")), F.lit(0))).first()[0]
+    blocks = max(1, -(-n_words * len(SEEDS) // BLOCK_ROWS))
+
+    probes = _starts(docs).select("doc_id", "words", "at", F.posexplode(F.array(*_hashes(at))).alias("seed", "hash"))
+    probes = probes.where("hash IS NOT NULL")
+    earlier = F.coalesce(*(F.when(F.col("seed") == n, h) for n, h in enumerate(_hashes(at - 1))))
+    shift = at - F.col("item_at")
+    start = F.greatest(shift, F.lit(0))
+    n = F.least(F.size("words") - start, F.col("item_size") + F.least(shift, F.lit(0)))
+    found = []
+    for block in range(blocks):
+        part = seeds.where(F.pmod(F.xxhash64("item", "item_at"), F.lit(blocks)) == block)
+        met = probes.join(F.broadcast(part), "hash").where(~F.coalesce(earlier == F.col("before"), F.lit(False)))
+        found.append(met.where(n >= min_words).select("doc_id", "item", shift.alias("shift"), F.slice("words", start + 1, n).alias("here")))
+    return reduce(DataFrame.unionByName, found).distinct()
