@@ -1,10 +1,13 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-A lexicon of insulting words and word stems is learned from labelled
-documents. Small transducers then read each clause that holds one: is a person
-addressed, is the insult negated, is it reported speech, does a threat stand in
-it? What a clause amounts to under their composition is what counts, not the
-word alone. How much each outcome weighs is fitted on the labels.
+A lexicon of insulting words and word stems is learned from labelled documents,
+each with a weight. Five small transducers read a text as a stream of symbols:
+one marks the insults and threats that a negation covers, the others keep track
+of insults, of the person addressed, of reported speech and of threats. They
+are composed into one machine, whose state at the end of a clause says what the
+clause amounts to. Only that counts, not the word alone: a negated or reported
+insult adds its weight elsewhere than a plain one. How much each outcome weighs
+is fitted on the labels.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ STEMS = (4, 5, 6)
 #: of one toxic text don't make all its words suspicious.
 MIN_CONTEXTS = 6
 MIN_WEIGHT = math.log(20)
-LEXICON_ROWS = 20_000
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.;:!?\n\"“”«»]")
 CLAUSE_ENDS = frozenset(".;:!?\n")
@@ -35,8 +37,86 @@ TARGETS = frozenset("you your yours yourself he she they him her them du dich di
 NEGATIONS = frozenset("not never no isn't aren't wasn't don't nicht kein keine nie pas jamais nunca".split())
 REPORTS = frozenset("said says wrote called claimed quoted reported sagte schrieb dit écrit dijo escribió".split())
 THREATS = frozenset("kill hurt destroy murder stab shoot umbringen töten tuer frapper matar".split())
+#: Words after a negation that it covers.
 SCOPE = 3
 
+#: What a word or mark is to the grammar. NEGATED is only written, by the
+#: transducer that reads negations.
+OTHER, INSULT, NEGATED, TARGET, NEGATION, REPORT, THREAT, QUOTE, END, LINE = range(10)
+
+#: A transducer: what it does in a state on a symbol, as the next state and the
+#: symbol it writes. On all other symbols it stays and copies them.
+Transducer = dict[tuple[int, int], tuple[int, int]]
+
+
+def _negations() -> Transducer:
+    """Counts down the words that a negation covers and marks insults there."""
+    arcs = {(left, NEGATION): (SCOPE, NEGATION) for left in range(SCOPE + 1)}
+    for left in range(1, SCOPE + 1):
+        arcs |= {(left, s): (left - 1, s) for s in (OTHER, TARGET, REPORT, QUOTE)}
+        arcs |= {(left, INSULT): (left - 1, NEGATED), (left, THREAT): (left - 1, OTHER)}
+        arcs |= {(left, s): (0, s) for s in (END, LINE)}
+    return arcs
+
+
+def _seen(symbol: int) -> Transducer:
+    """Goes to state 1 on a symbol, until the clause ends."""
+    return {(0, symbol): (1, symbol), (1, END): (0, END), (1, LINE): (0, LINE)}
+
+
+def _reports() -> Transducer:
+    """State 1: the clause is reported; 2: inside quotes; 3: both. An insult in
+    quotes is reported too. Quotes outlast a clause but not a line."""
+    arcs = {(s, QUOTE): (s ^ 2, QUOTE) for s in range(4)}
+    arcs |= {(s, REPORT): (s | 1, REPORT) for s in range(4)}
+    arcs |= {(2, s): (3, s) for s in (INSULT, NEGATED, THREAT)}
+    arcs |= {(s, END): (s & 2, END) for s in range(4)}
+    return arcs | {(s, LINE): (0, LINE) for s in range(4)}
+
+
+def compose(*parts: Transducer) -> tuple[list[tuple[int, ...]], list[list[tuple[int, int]]]]:
+    """One machine in which each part reads what the one before it writes: its
+    states, each a state of every part, and their arcs by symbol."""
+    states = [(0,) * len(parts)]
+    number, arcs = {states[0]: 0}, []
+    for state in states:
+        row = []
+        for symbol in range(LINE + 1):
+            after = []
+            for part, at in zip(parts, state, strict=True):
+                at, symbol = part.get((at, symbol), (at, symbol))
+                after.append(at)
+            if number.setdefault(tuple(after), len(states)) == len(states):
+                states.append(tuple(after))
+            row.append((number[tuple(after)], symbol))
+        arcs.append(row)
+    return states, arcs
+
+
+STATES, ARCS = compose(_negations(), _seen(INSULT), _seen(TARGET), _reports(), _seen(THREAT))
+
+#: What a clause with an insult amounts to.
+PLAIN, ADDRESSED, DENIED, REPORTED = range(4)
+
+
+def _outcome(state: tuple[int, ...]) -> int:
+    _, insult, target, report, _ = state
+    return REPORTED if report & 1 else DENIED if not insult else ADDRESSED if target else PLAIN
+
+
+OUTCOMES = [_outcome(state) for state in STATES]
+THREATENS = [bool(target and threat and not report & 1) for _, _, target, report, threat in STATES]
+
+_SYMBOLS = (
+    dict.fromkeys(REPORTS, REPORT)
+    | dict.fromkeys(TARGETS, TARGET)
+    | dict.fromkeys(NEGATIONS, NEGATION)
+    | dict.fromkeys(THREATS, THREAT)
+    | dict.fromkeys(QUOTES, QUOTE)
+    | dict.fromkeys(CLAUSE_ENDS, END)
+    | {"\n": LINE}
+)
+
 
 def words_in(text: str | None) -> list[str]:
     """Lower-cased words and clause marks of a text."""
@@ -60,38 +140,46 @@ class Grammar:
         """The weight of a word as an insult; 0 for all others."""
         return max((self.lexicon.get(e, 0.0) for e in entries(word)), default=0.0)
 
-    def outcomes(self, text: str | None) -> list[float]:
-        """What the matched clauses of a whole text amount to: the strongest
-        insult, and log counts of plain, addressed, negated and reported
-        insults and of threats."""
+    def clauses(self, text: str | None) -> list[tuple[int, float, bool]]:
+        """The matched clauses of a whole text: what each amounts to, the weight
+        of its strongest insult (0 without one) and whether it threatens."""
         words = words_in(text)
         weights = {w: self.insult(w) for w in set(words)}
-        strongest, counts = 0.0, [0] * 5
-        if any(weights.values()) or not THREATS.isdisjoint(weights):
-            insults: list[tuple[float, bool]] = []
-            since_negation, quoted, addressed, reported, threat = SCOPE + 1, False, False, False, False
-            for word in [*words, "\n"]:
-                since_negation += 1
-                if word in QUOTES:
-                    quoted = not quoted
-                elif word in CLAUSE_ENDS:
-                    for weight, negated in insults:
-                        strongest = max(strongest, weight)
-                        counts[2 if negated else 3 if reported else 1 if addressed else 0] += 1
-                    counts[4] += threat and addressed
-                    insults, since_negation = [], SCOPE + 1
-                    addressed = reported = threat = False
-                    quoted = quoted and word != "\n"
-                elif weights[word]:
-                    insults.append((weights[word], since_negation <= SCOPE))
-                    reported = reported or quoted
+        if not any(weights.values()) and THREATS.isdisjoint(weights):
+            return []
+        symbols = {w: INSULT if weight else _SYMBOLS.get(w, OTHER) for w, weight in weights.items()} | {"\n": LINE}
+        found, state, plain, negated = [], 0, 0.0, 0.0
+        for word in [*words, "\n"]:
+            symbol = symbols[word]
+            after, written = ARCS[state][symbol]
+            if written == INSULT:
+                plain = max(plain, weights[word])
+            elif written == NEGATED:
+                negated = max(negated, weights[word])
+            elif symbol >= END:
+                if plain or negated or THREATENS[state]:
+                    found.append((OUTCOMES[state], plain or negated, THREATENS[state]))
+                plain = negated = 0.0
+            state = after
+        return found
+
+    def outcomes(self, text: str | None) -> list[float]:
+        """What a text's clauses add up to: the strongest insult that is meant and
+        the strongest that is negated or reported, log counts of plain, addressed,
+        negated and reported insults and of threats, and the log length of a text
+        with any of them, as one clause says less about a long text."""
+        meant, unmeant, counts = 0.0, 0.0, [0] * 5
+        clauses = self.clauses(text)
+        for outcome, weight, threatens in clauses:
+            counts[4] += threatens
+            if weight:
+                counts[outcome] += 1
+                if outcome in (PLAIN, ADDRESSED):
+                    meant = max(meant, weight)
                 else:
-                    addressed = addressed or word in TARGETS
-                    reported = reported or word in REPORTS
-                    threat = threat or word in THREATS
-                    if word in NEGATIONS:
-                        since_negation = 0
-        return [strongest, *(math.log1p(n) for n in counts)]
+                    unmeant = max(unmeant, weight)
+        length = len(text.split()) if clauses else 0
+        return [meant, unmeant, *(math.log1p(n) for n in [*counts, length])]
 
     def score(self, text: str | None) -> float:
         """How likely a text is toxic, from 0 to 1."""
@@ -171,8 +259,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     suspects = (
         _counted(sample.where("toxic = 1"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
-        .orderBy(F.desc("contexts"), F.desc("n_toxic"), "entry")
-        .limit(LEXICON_ROWS)
+        .select("entry")
     )
     evidence = _counted(sample, frozenset(r["entry"] for r in suspects.collect())).collect()
     lexicon = {}

@@ -367,3 +367,39 @@ def test_toxicity_learns_clauses_from_labels(spark, empty):
     assert grammar.score(None) < 0.5 and toxicity.score(empty, grammar).count() == 0
     nothing = toxicity.learn(empty, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert nothing.score("zorgling") == 0
+
+
+def _read_plainly(words, weights):
+    """The clause rules of the toxicity grammar, read one by one from whole clauses."""
+    clauses, clause, quoted = [], [], False
+    for word in [*words, "\n"]:
+        if word in toxicity.CLAUSE_ENDS:
+            insults = [i for i, (w, _) in enumerate(clause) if w in weights]
+            negated = {i for i in range(len(clause)) if any(w in toxicity.NEGATIONS for w, _ in clause[max(0, i - 3) : i])}
+            threats = [i for i, (w, _) in enumerate(clause) if w in toxicity.THREATS and i not in negated]
+            addressed = any(w in toxicity.TARGETS for w, _ in clause)
+            reported = any(w in toxicity.REPORTS for w, _ in clause) or any(clause[i][1] for i in insults + threats)
+            meant = [i for i in insults if i not in negated]
+            threatens = bool(threats) and addressed and not reported
+            if insults or threatens:
+                kind = toxicity.ADDRESSED if addressed else toxicity.PLAIN
+                kind = toxicity.REPORTED if reported else kind if meant else toxicity.DENIED
+                clauses.append((kind, max((weights[clause[i][0]] for i in meant or insults), default=0.0), threatens))
+            clause, quoted = [], quoted and word != "\n"
+        else:
+            quoted ^= word in toxicity.QUOTES
+            clause.append((word, quoted))
+    return clauses
+
+
+def test_composed_transducers_equal_a_plain_reading_of_clauses():
+    rng = random.Random(14)
+    weights = {"zorg": 4.0, "blarg": 3.0}
+    grammar = toxicity.Grammar(weights)
+    known = [*weights, "not", "you", "said", "kill", '"', ".", "\n", "some", "word", "here"]
+    for _ in range(5000):
+        words = rng.choices(known, k=rng.randint(0, 25))
+        got = grammar.clauses(" ".join(words))
+        assert [(k, w, t) if w else (w, t) for k, w, t in got] == [
+            (k, w, t) if w else (w, t) for k, w, t in _read_plainly(words, weights)
+        ], words
