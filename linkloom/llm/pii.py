@@ -3,8 +3,9 @@
 Patterns find well-formed addresses and numbers. The field then decides about
 looser candidates: numbers without a country code, card numbers with a wrong
 digit, and spelled-out addresses. Neighbouring mentions share a chain
-potential. Mentions of the same number or address, however far apart, share a
-skip potential, so what one place makes certain carries over to the others.
+potential. Mentions of the same number or address, or of numbers that differ in
+one digit, share a skip potential however far apart they stand, so what one
+place makes certain carries over to the others.
 Loopy message passing runs over each document on its own.
 """
 
@@ -33,11 +34,8 @@ _DIGIT = re.compile(r"[0-9]")
 
 #: Candidates that only the field can accept.
 _NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:[ ()./-]{0,2}[0-9]){8,18}(?![\w-])")
-_SPELLED = re.compile(
-    r"(?<![\w.%+-])[A-Za-z0-9_%+-]{1,64}(?:\.[A-Za-z0-9_%+-]{1,64}){0,4} ?[\[({]at[\])}] ?"
-    r"[A-Za-z0-9-]{1,64}(?:(?:\.| ?[\[({]dot[\])}] ?)[A-Za-z0-9-]{1,64}){1,4}",
-    re.IGNORECASE,
-)
+_AT = re.compile(r" ?[\[({]at[\])}] ?", re.IGNORECASE)
+_SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:(?:\.| ?[\[({]dot[\])}] ?)[A-Za-z0-9-]+)+", re.IGNORECASE)
 
 #: Words that announce a kind when they stand shortly before a candidate.
 CUES = {
@@ -54,6 +52,7 @@ SHAPE = 1.0
 CUE = 3.5
 CHAIN = 0.3
 SKIP = 4.0
+SIMILAR = 3.0
 ROUNDS = 12
 
 
@@ -76,6 +75,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with a spelled-out at sign, such as ``name (at) site (dot) org``."""
+    end = 0
+    for at in _AT.finditer(text):
+        start = at.start()
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        while text[start] == ".":
+            start += 1
+        domain = _SPELLED_DOMAIN.match(text, at.end()) if start < at.start() else None
+        if domain:
+            end = domain.end()
+            yield start, end
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """Pattern matches as ``(start, kind, end)``, in code points."""
     spans = [(s, 0, e) for s, e in _emails(text)]
@@ -101,13 +115,17 @@ def _identity(kind: int, mention: str) -> str:
     return "".join(_DIGIT.findall(mention))[-9:] if kind != 1 else mention
 
 
+def _one_digit_off(digits: str) -> list[str]:
+    """Patterns that two numbers share if they differ in one digit at most."""
+    return [f"{digits[:i]}?{digits[i + 1 :]}" for i in range(len(digits))]
+
+
 def added_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Candidates that the field labels as personal data."""
     candidates = []
     if _DIGIT.search(text):
         candidates += [(m.start(), m.end(), (2, 3)) for m in _NUMBER.finditer(text)]
-    if "at" in text or "AT" in text or "At" in text:
-        candidates += [(m.start(), m.end(), (0,)) for m in _SPELLED.finditer(text)]
+    candidates += [(start, end, (0,)) for start, end in _spelled_emails(text)]
     free, taken, reach = [], 0, -1
     for start, end, kinds in sorted(candidates):
         while taken < len(base) and base[taken][0] < end:
@@ -138,9 +156,15 @@ def added_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int,
             edges.append((i - 1, i))
             weights.append(CHAIN)
         name = _identity(kinds[0], text[start:end])
-        if first.setdefault(name, i) != i:
+        linked = {i, first.setdefault(name, i)}
+        if first[name] != i:
             edges.append((first[name], i))
             weights.append(SKIP)
+        for near in _one_digit_off(name) if kinds[0] > 1 else ():
+            if first.setdefault(near, i) not in linked:
+                linked.add(first[near])
+                edges.append((first[near], i))
+                weights.append(SIMILAR)
     labels = _most_likely(unary, edges, weights)
     return [(s, int(k), e) for (s, e, _, certain), k in zip(mentions, labels, strict=True) if not certain and k != NONE]
 

@@ -15,6 +15,7 @@ import re
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -350,6 +351,33 @@ def test_skip_links_carry_labels_to_repeated_mentions(spark, empty):
     assert pii.find(empty).count() == 0
 
 
+def test_similar_numbers_and_any_spelling_of_at_are_found():
+    def added(text):
+        return [text[s:e] for s, _, e in pii.added_spans(text, pii.base_spans(text))]
+
+    assert added("call 020 7946 0958 or 0207 946 0959") == ["020 7946 0958", "0207 946 0959"]
+    assert added("Order 020 7946 0958, part 555 1212 3434.") == []
+    name = "n" * 300
+    for address in ("bob (aT) site.example", f"{name} [at] a.b.c.d.e.f.g.example", "a.b{AT}site (Dot) example"):
+        assert added(f"write .{address}, or not (at) all") == [address]
+
+
+def test_message_passing_equals_exact_marginals_on_trees():
+    rng = np.random.default_rng(15)
+    for _ in range(200):
+        unary = rng.normal(0, 2, (5, pii.NONE + 1))
+        edges = [(int(rng.integers(i)), i) for i in range(1, 5)]
+        weights = rng.uniform(0.1, 4, 4)
+        marginals = np.zeros_like(unary)
+        for labels in itertools.product(range(pii.NONE + 1), repeat=5):
+            shared = sum(w for (a, b), w in zip(edges, weights, strict=True) if labels[a] == labels[b] != pii.NONE)
+            marginals[range(5), labels] += np.exp(unary[range(5), labels].sum() + shared)
+        best = np.sort(marginals, axis=1)
+        clear = best[:, -1] > 1.1 * best[:, -2]
+        got = pii._most_likely(unary, edges, list(weights))
+        assert (got == marginals.argmax(axis=1))[clear].all()
+
+
 def test_toxicity_learns_clauses_from_labels(spark, empty):
     rng = random.Random(2)
     neutral = [f"{a}{b}" for a in ("lor", "mip", "dol", "sit") for b in ("em", "an", "ur", "ex", "is")]
