@@ -25,6 +25,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_for_now(df: DataFrame, purpose: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like ``stored``, with a function that removes the table again once all
+    that was made from it is stored itself."""
+    spark, path = df.sparkSession, storage.new_state_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    fs, folder = storage._fs_and_path(spark, path)
+    return spark.read.parquet(path), lambda: fs.delete(folder, True)
+
+
 def computed_once(column: Column) -> Column:
     """A costly column that Spark must not copy into the filters and lambdas
     above it, where it would be computed again for every use. A condition that

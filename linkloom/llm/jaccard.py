@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.common import map_batches, map_flat, stored, window_hashes, word_hashes, words_of
+from linkloom.llm.common import map_batches, map_flat, stored, stored_for_now, window_hashes, word_hashes, words_of
 from linkloom.operators.graph import connected_components
 
 #: Share of all shingles that is counted to rule sets out.
@@ -153,20 +153,28 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
 
     marked = texts.join(_isolated(known, words, percent).hint("shuffle_hash"), "doc_id", "left")
     schema = "doc_id bigint, size int, shingles array<bigint>, sketch array<bigint>"
-    every = stored(map_batches(marked, schema, sets_of, "doc_id", "text", "isolated"), "shingle-sets")
-
-    keyed = every.where("shingles IS NOT NULL").withColumn("same", F.sha2(F.to_binary(F.array_join("shingles", ","), F.lit("utf-8")), 256))
-    equal = stored(keyed.groupBy("same").agg(F.min("doc_id").alias("first")), "shingle-equal")
-    members = keyed.join(equal, "same")
+    every = map_batches(marked, schema, sets_of, "doc_id", "text", "isolated")
+    every, remove = stored_for_now(every.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    sizes = stored(every.select("doc_id", "size"), "shingle-sizes")
+
+    # Rows with an equal set are found by digest and stored, so that Spark knows how
+    # few they are and need not shuffle the sets to leave them out.
+    linked = every.where("shingles IS NOT NULL")
+    digest = F.sha2(F.to_binary(F.array_join("shingles", ","), F.lit("utf-8")), 256)
+    keyed = stored(linked.select("row", "doc_id", digest.alias("same")), "shingle-digests")
+    first = keyed.groupBy("same").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("n"))
+    copies = keyed.join(stored(first.where("n > 1").drop("n"), "shingle-equal"), "same").where("row != first.row")
+    copies = stored(copies.select("row", F.col("first.doc_id").alias("src"), F.col("doc_id").alias("dst")), "shingle-copies")
     sets = stored(
-        members.where("doc_id = first").dropDuplicates(["doc_id", "same"]).select("doc_id", "size", "shingles", "sketch"), "shingle-distinct"
+        linked.join(copies.select("row"), "row", "left_anti").select("doc_id", "size", "shingles", "sketch"), "shingle-distinct"
     )
-    equal_links = members.where("doc_id != first").select(F.col("first").alias("src"), F.col("doc_id").alias("dst"))
+    remove()
+    equal_links = copies.where("src != dst").select("src", "dst")
 
     links = _links(sets, percent)
     edges = equal_links.unionByName(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     labels = connected_components(stored(edges, "shingle-links")).select(F.col("v").alias("doc_id"), "component")
-    return every.join(labels, "doc_id", "left").select(
+    return sizes.join(labels, "doc_id", "left").select(
         "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
 
