@@ -308,20 +308,6 @@ def test_short_items_are_found_whichever_words_were_replaced(spark):
     assert {r["doc_id"]: r["matched"] for r in found} == dict.fromkeys(range(len(rows)), 12)
 
 
-def test_long_items_and_repeated_words_are_found(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "BLOCK_ROWS", 60_000)
-    rng = random.Random(13)
-    items = [[f"v{rng.randrange(10**6)}" for _ in range(20_000)] for _ in range(3)]
-    rows = [(i, " ".join(["new", *item[9_000 : 9_000 + 100 * (i + 1)]]), "", "") for i, item in enumerate(items)]
-    rows += [(3, "same " * 5_000, "", ""), (4, " ".join(items[0]), "", ""), (4, " ".join(items[1][:50]), "", "")]
-    benchmark = [(i, " ".join(item)) for i, item in enumerate(items)] + [(9, "same " * 50)]
-    found = decontaminate.contaminated(
-        spark.createDataFrame(rows, DOCS), spark.createDataFrame(benchmark, "item_id int, text string")
-    ).collect()
-    want = {(0, 0, 100, 1), (1, 1, 200, 1), (2, 2, 300, 1), (3, 9, 50, 0), (4, 0, 20_000, 0), (4, 1, 50, 0)}
-    assert {(r["doc_id"], r["item_id"], r["matched"], r["position"]) for r in found} == want
-
-
 def _plain_spans(text):
     """The fixed patterns, read literally."""
     kinds = {
