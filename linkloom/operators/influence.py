@@ -7,6 +7,7 @@ round and a lost executor costs no more than one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,15 @@ from linkloom.sources import storage
 #: Steps along the links in one stored round of influence scores.
 STEPS = 8
 
+#: Share of a score below which a change is taken for a rounding difference.
+ROUNDING = 1e-9
+
+
+def _parts(spark) -> int:
+    """The partitions that Spark gives to the shuffle of an aggregation."""
+    first = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(first or spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def influence_scores(
     edges: DataFrame, state_dir: str | None = None, damping: float = 0.85, tolerance: float = 0.01
@@ -30,59 +40,65 @@ def influence_scores(
 
     Dead ends spread evenly, like the base score. The solution is therefore a
     multiple of ``1 + A·1 + A·A·1 + ...``, where ``A`` only follows links; dividing by the
-    sum gives the scores. A round adds the next ``STEPS`` terms. Terms are never
+    sum gives the scores. The step ``x = 1 + A·x`` adds the next term, and a round takes
+    ``STEPS`` of them. Terms are never
     negative, so if one round added at most ``r < 1`` times what the round before it
     added, at every vertex, then all later rounds together add at most
     ``r / (1 - r)`` times what it added. The run ends when that is small enough everywhere,
     or when the total still to come is.
+
+    The links are kept partitioned by their source, as the sums of a step already are,
+    so that a step shuffles only what it sends, added up per target beforehand. Dead
+    ends pass nothing on, so they get their sums once, after the last round.
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "influence")
     pairs = graph.stored_links(edges, state_dir)
     ids = graph.vertex_ids(pairs, state_dir)
-    links = graph.drop_self_loops(graph.to_ids(pairs, ids)).distinct()
-    shares = lookup_side(links.groupBy("src").agg((damping / F.count("*")).alias("share")))
-    # Each vertex also has a row to itself, on which its sums are carried along.
-    routes = links.join(shares, "src").unionByName(
-        ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("share"))
-    )
-    routes = storage.write_once(routes, f"{state_dir}/routes")
+    links = storage.write_once(graph.drop_self_loops(graph.to_ids(pairs, ids)).distinct(), f"{state_dir}/routes")
+    shares = links.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    routes = links.join(lookup_side(shares), "src")
+    onward = routes.join(lookup_side(shares.select(F.col("src").alias("dst"))), "dst", "left_semi")
+    onward = onward.select("src", "dst", "share").repartition(_parts(spark), "src").persist(StorageLevel.MEMORY_AND_DISK)
 
     def seed() -> DataFrame:
-        one, none = F.lit(1.0), F.lit(0.0)
-        return ids.select("id", one.alias("total"), one.alias("last"), none.alias("added"), none.alias("before"))
-
-    def carried(name: str):
-        return F.sum(F.when(F.col("share").isNull(), F.col(name)))
+        return onward.select(F.col("dst").alias("id")).distinct().select(
+            "id", F.lit(1.0).alias("total"), F.lit(0.0).alias("added"), F.lit(0.0).alias("before")
+        )
+
+    def passed_on(links: DataFrame, totals: DataFrame) -> DataFrame:
+        # Only vertices that receive something have a row; all others stay at 1.
+        sent = F.col("share") * F.coalesce("total", F.lit(1.0))
+        return (
+            links.join(totals, F.col("src") == F.col("id"), "left")
+            .groupBy(F.col("dst").alias("id"))
+            .agg((F.sum(sent) + 1.0).alias("total"))
+        )
 
     def step(state: DataFrame) -> DataFrame:
-        state = state.select("id", "total", "last", F.lit(0.0).alias("added"), F.col("added").alias("before"))
+        now = state.select("id", "total")
         for _ in range(STEPS):
-            received = F.coalesce(F.sum(F.col("last") * F.col("share")), F.lit(0.0))
-            state = (
-                routes.join(lookup_side(state), F.col("src") == F.col("id"))
-                .groupBy("dst")
-                .agg(
-                    (carried("total") + received).alias("total"),
-                    received.alias("last"),
-                    (carried("added") + received).alias("added"),
-                    carried("before").alias("before"),
-                )
-                .withColumnRenamed("dst", "id")
-            )
-        return state
+            now = passed_on(onward, now)
+        old = state.select("id", F.col("total").alias("was"), F.col("added").alias("before"))
+        return now.join(old, "id").select("id", "total", (F.col("total") - F.col("was")).alias("added"), "before")
 
     def finished(round_: int, state: DataFrame) -> bool:
         if round_ == 0:
             return False
-        growing = F.when(F.col("added") > 0, F.when(F.col("before") > 0, F.col("added") / F.col("before")).otherwise(float("inf")))
-        r, share, coming = state.agg(F.max(growing), F.max(F.col("added") / F.col("total")), F.sum("last")).first()
-        allowed = tolerance / 2
-        return not r or (r < 1 and share * r / (1 - r) <= allowed) or coming * damping / (1 - damping) <= allowed
+        # Differences below ROUNDING come from the order of additions.
+        ratio = F.when(F.col("before") > 0, F.col("added") / F.col("before")).otherwise(float("inf"))
+        growing = F.when(F.col("added") > ROUNDING * F.col("total"), ratio)
+        r, share, added = state.agg(F.max(growing), F.max(F.col("added") / F.col("total")), F.sum("added")).first()
+        allowed, q = tolerance / 2, damping**STEPS
+        return not r or (r < 1 and share * r / (1 - r) <= allowed) or added * q / (1 - q) <= allowed
 
     state = graph.repeat_rounds(spark, f"{state_dir}/scores", seed, step, finished)
-    whole = state.agg(F.sum("total")).first()[0]
-    return state.join(ids, "id").select("v", (F.col("total") / F.lit(whole or 1.0)).alias("score"))
+    onward.unpersist()
+    # Every vertex with links sends on ``damping`` of its total, so the sum needs no pass over the links.
+    sent = shares.count() + (state.agg(F.sum(F.col("total") - 1.0)).first()[0] or 0.0)
+    whole = ids.count() + damping * sent
+    totals = ids.join(passed_on(routes, lookup_side(state.select("id", "total"))), "id", "left")
+    return totals.select("v", (F.coalesce("total", F.lit(1.0)) / F.lit(whole or 1.0)).alias("score"))
 
 
 def majority_communities(edges: DataFrame, rounds: int = 20, state_dir: str | None = None) -> DataFrame:

@@ -80,3 +80,10 @@ def test_votes_go_on_after_a_stop_and_refuse_other_links(spark, scratch):
     assert stored == ["round-00000", "round-00001", "round-00002"]
     with pytest.raises(ValueError, match="another input"):
         influence.majority_communities(edges.limit(50), 4, scratch)
+
+
+def test_rounds_of_scores_leave_out_dead_ends(spark, scratch):
+    rows = [("a", "b"), ("b", "a"), *((f"s{i}", "a") for i in range(5)), *(("b", f"end{i}") for i in range(20))]
+    scores = influence.influence_scores(spark.createDataFrame(rows, "src string, dst string"), scratch)
+    assert scores.count() == 27
+    assert spark.read.parquet(f"{scratch}/scores/round-00001").count() == 2
