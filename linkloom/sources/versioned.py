@@ -135,8 +135,16 @@ class VersionedTable:
             return whole
         if self.fold is None:
             raise ValueError(f"{self.path} holds deltas; open it with the merge that they were written with")
+        if self.bucket_key is not None:
+            # Spark lines up the buckets of united tables only if one of them arrives as rows, not as columnar batches.
+            deltas[0] = self.fold(None, deltas[0])
         return self.fold(whole, reduce(DataFrame.unionByName, deltas))
 
+    def rows(self) -> DataFrame | None:
+        """All rows that ``current`` merges, as they are stored, or None before the first batch."""
+        versions = self._versions()
+        return reduce(DataFrame.unionByName, map(self._open, self._since_whole(versions))) if versions else None
+
     def current(self) -> DataFrame | None:
         """The table after the last merged batch, or None before the first."""
         return self._read(self._versions())
