@@ -7,6 +7,8 @@ round and a lost executor costs no more than one.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,14 +103,25 @@ def influence_scores(
     return totals.select("v", (F.coalesce("total", F.lit(1.0)) / F.lit(whole or 1.0)).alias("score"))
 
 
+def changed_votes(near: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """What changes in the votes ``(v, community, n)`` of neighbours ``(v, member)`` between two
+    states ``(v, community)``: a vote more for each new community, one less for the old."""
+    changed = now.join(before.select("v", F.col("community").alias("was")), "v").where("community <> was")
+    more = F.struct(F.col("member").alias("v"), "community", F.lit(1).cast("bigint").alias("n"))
+    less = F.struct(F.col("member").alias("v"), F.col("was").alias("community"), F.lit(-1).cast("bigint").alias("n"))
+    return near.join(changed, "v").select(F.inline(F.array(more, less)))
+
+
 def majority_communities(edges: DataFrame, rounds: int = 20, state_dir: str | None = None) -> DataFrame:
     """Split a graph by majority vote: rows ``(v, community)``.
 
     Every vertex starts in a community named by its own key. In each round all
     vertices change at once to the community that most of their neighbours, in either
     direction, and they themselves were in; ties go to the smallest name. A vertex without
-    neighbours keeps its own. Votes are counted per vertex and community before they
-    are shuffled, so the neighbours of a hub never meet as single rows.
+    neighbours keeps its own.
+
+    All votes are counted and kept in rounds 1, 2, 4, 8 and so on. In the rounds between,
+    only vertices that changed since then send theirs again, which soon are few.
     """
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "communities")
@@ -116,9 +129,24 @@ def majority_communities(edges: DataFrame, rounds: int = 20, state_dir: str | No
     ids = graph.vertex_ids(pairs, state_dir)
     voters = storage.write_once(graph.neighborhoods(graph.to_ids(pairs, ids)), f"{state_dir}/voters")
 
+    parts = _parts(spark)
+    near = voters.repartition(parts, "v").persist(StorageLevel.MEMORY_AND_DISK)
+    kept: list[DataFrame] = []
+    steps = itertools.count(1)
+
     def step(state: DataFrame) -> DataFrame:
-        votes = voters.join(lookup_side(state.withColumnRenamed("v", "member")), "member")
-        counts = votes.groupBy("v", "community").agg(F.count("*").alias("n"))
+        n = next(steps)
+        if n & (n - 1) == 0:
+            for old in kept:
+                old.unpersist()
+            names = state.repartition(parts, "v").persist(StorageLevel.MEMORY_AND_DISK)
+            votes = near.join(names, "v").select(F.col("member").alias("v"), "community").repartition(parts, "v")
+            counts = votes.groupBy("v", "community").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+            kept[:] = names, counts
+        else:
+            names, counts = kept
+            counts = counts.unionByName(changed_votes(near, names, state).repartition(parts, "v"))
+            counts = counts.groupBy("v", "community").agg(F.sum("n").alias("n")).where("n > 0")
         # The smallest pair has the most votes and, among equals, the smallest name.
         return counts.groupBy("v").agg(F.min(F.struct(-F.col("n"), "community"))["community"].alias("community"))
 
@@ -129,5 +157,7 @@ def majority_communities(edges: DataFrame, rounds: int = 20, state_dir: str | No
         step=step,
         finished=lambda round_, _: round_ >= rounds,
     )
+    for df in (near, *kept):
+        df.unpersist()
     named = ids.join(state.withColumnRenamed("v", "id"), "id", "left").select("v", F.coalesce("community", "id").alias("community"))
     return graph.from_ids(named, ids, ["community"])

@@ -87,3 +87,11 @@ def test_rounds_of_scores_leave_out_dead_ends(spark, scratch):
     scores = influence.influence_scores(spark.createDataFrame(rows, "src string, dst string"), scratch)
     assert scores.count() == 27
     assert spark.read.parquet(f"{scratch}/scores/round-00001").count() == 2
+
+
+def test_only_changed_vertices_vote_again(spark):
+    near = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (3, 3)], "v long, member long")
+    before = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "v long, community long")
+    now = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "v long, community long")
+    votes = {tuple(r) for r in influence.changed_votes(near, before, now).collect()}
+    assert votes == {(1, 1, 1), (1, 2, -1), (2, 1, 1), (2, 2, -1)}
