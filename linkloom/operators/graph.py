@@ -311,7 +311,11 @@ def connected_components(
     key_type = dict(edges.dtypes)["src"]
     if key_type in _INTEGRAL_TYPES:
         return labelled.select("v", F.col("component").cast(key_type).alias("component"))
-    return from_ids(labelled, ids, ["component"])
+    # Stored, the labels are no longer partitioned by component, so a later count of a giant one is spread.
+    path = f"{state_dir}/labels"
+    if not storage.is_complete(spark, path):
+        from_ids(labelled, ids, ["component"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --------------------------------------------------------------------------

@@ -177,3 +177,11 @@ def test_state_folder_answers_only_for_its_own_edges(spark, scratch):
     for other, key in ((reposts, "hash32"), (reposts.where("src_name = 'Ann'"), "name"), (reposts.replace("Cy", "Eve"), "name")):
         with pytest.raises(ValueError, match="another input"):
             components.named_labels(other, key, scratch)
+
+
+def test_labels_are_read_from_storage_not_joined_by_component(spark, capsys):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "src string, dst string")
+    sizes = graph.component_sizes(graph.connected_components(edges))
+    assert {tuple(r) for r in sizes.collect()} == {("a", 3), ("x", 2)}
+    sizes.explain()
+    assert "Join" not in capsys.readouterr().out
