@@ -50,55 +50,64 @@ def upsert_accounts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merge_accounts(rows)
 
 
-def label_mapping(labels: DataFrame, pairs: DataFrame, state_dir: str) -> DataFrame:
-    """What new ``pairs (src, dst)`` do to stored ``labels (v, component)``: rows
-    ``(component, new_component)``, stored under ``state_dir``.
+def lowest_labels(labels: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Merge label rows ``(v, component)`` by vertex. Components only ever join, so a
+    vertex's smallest label is its latest."""
+    rows = changes if labels is None else labels.unionByName(changes)
+    return rows.groupBy("v").agg(F.min("component").alias("component"))
+
+
+def end_labels(labels: DataFrame, pairs: DataFrame, state_dir: str) -> DataFrame:
+    """The vertices of new ``pairs (src, dst)`` with their labels so far, NULL for new
+    vertices, stored under ``state_dir``. ``labels`` may hold older labels too."""
+    ends = graph.graph_vertices(pairs).join(labels, "v", "left")
+    return write_once(ends.groupBy("v").agg(F.min("component").alias("component")), f"{state_dir}/ends")
+
+
+def label_mapping(ends: DataFrame, pairs: DataFrame, state_dir: str) -> DataFrame:
+    """What new ``pairs (src, dst)`` do to the labels of their ends: rows
+    ``(component, new_component)``.
 
     Each new edge is lifted to the labels of its ends (an unseen key stands
     for itself); components of that small label graph say which old
     components merge and under which smallest key. It has at most one edge per new
     edge, so the rounds cost as much as the batch is large, not the table.
     """
-    src_l = labels.select(F.col("v").alias("src"), F.col("component").alias("ls"))
-    dst_l = labels.select(F.col("v").alias("dst"), F.col("component").alias("ld"))
-    lifted = pairs.join(src_l, "src", "left").join(dst_l, "dst", "left").select(
-        F.coalesce("ls", "src").alias("src"), F.coalesce("ld", "dst").alias("dst")
+    known = ends.select("v", F.coalesce("component", "v").alias("label"))
+    lifted = (
+        pairs.join(lookup_side(known.toDF("src", "ls")), "src")
+        .join(lookup_side(known.toDF("dst", "ld")), "dst")
+        .select(F.col("ls").alias("src"), F.col("ld").alias("dst"))
     )
     mapping = graph.connected_components(lifted, state_dir)
-    return write_once(
-        mapping.select(F.col("v").alias("component"), F.col("component").alias("new_component")), f"{state_dir}/mapping"
-    )
+    return mapping.select(F.col("v").alias("component"), F.col("component").alias("new_component"))
 
 
-def relabel(labels: DataFrame, pairs: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The labels after a batch: only those of merged components change, and
-    keys that the batch brings are added."""
-    relabelled = labels.join(mapping, "component", "left").select(
-        "v", F.coalesce("new_component", "component").alias("component")
-    )
-    fresh = (
-        pairs.select(F.explode(F.array("src", "dst")).alias("v"))
-        .distinct()
-        .join(labels.select("v"), "v", "left_anti")
-        .join(mapping.withColumnRenamed("component", "v"), "v")
-        .select("v", F.col("new_component").alias("component"))
-    )
-    return relabelled.unionByName(fresh)
+def changed_labels(labels: DataFrame, ends: DataFrame, mapping: DataFrame, state_dir: str) -> DataFrame:
+    """The label rows that a batch adds: those of its new vertices, and new ones for
+    the vertices of components that joined a smaller one. Those components are stored
+    first, as they are few: all labels are then searched without being shuffled."""
+    old = ends.where("component IS NOT NULL").select("component").distinct()
+    moved = write_once(mapping.where("component <> new_component").join(old, "component"), f"{state_dir}/moved")
+    renamed = labels.join(moved, "component").select("v", F.col("new_component").alias("component"))
+    fresh = ends.where("component IS NULL").select("v").join(mapping.toDF("v", "component"), "v")
+    return renamed.unionByName(fresh)
 
 
 def merge_labels(labels: DataFrame | None, edges: DataFrame, state_dir: str) -> DataFrame:
-    """Component labels ``(v, component)`` after adding keyed ``edges``."""
+    """The label rows ``(v, component)`` that keyed ``edges`` add to ``labels``; merge
+    them with ``lowest_labels``."""
     pairs = edges.select("src", "dst").distinct()
     if labels is None:
         return graph.connected_components(pairs, state_dir)
-    return relabel(labels, pairs, label_mapping(labels, pairs, state_dir))
+    ends = end_labels(labels, pairs, state_dir)
+    return changed_labels(labels, ends, label_mapping(ends, pairs, state_dir), state_dir)
 
 
-def joined_components(labels: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Rows ``(old_component, component)``: components of ``labels`` that now share
-    one with another of them. A component's label is one of its own vertices, so old
-    ones are found by their label alone."""
-    old = mapping.join(labels.where("v = component").select("component"), "component").select(
+def joined_components(ends: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows ``(old_component, component)``: components, found by the labels of ``ends``,
+    that now share one with another of them."""
+    old = mapping.join(ends.where("component IS NOT NULL").select("component").distinct(), "component").select(
         F.col("component").alias("old_component"), F.col("new_component").alias("component")
     )
     joined = old.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")

@@ -142,19 +142,19 @@ def incremental_component_labels(
 ) -> DataFrame:
     """Component labels kept current as each day's reposts arrive; the final
     labels equal a full computation. ``max_batches`` limits how many
-    unmerged days one run merges."""
+    unmerged days one run merges.
+
+    A day is stored as the labels that it adds or changes; reading merges them (see
+    ``sources.versioned``)."""
     state_dir = state_dir or storage.new_state_dir(spark, "incremental-labels")
     batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
-    table = VersionedTable(spark, f"{state_dir}/labels")
-    current = table.current()
+    table = VersionedTable(spark, f"{state_dir}/labels", fold=incremental.lowest_labels)
     for batch_id in _pending(table, batches, max_batches):
         edges = repost_graph(_batch(spark, f"{state_dir}/input", batch_id))
-
-        def combine(stored, batch, b=batch_id):
-            return incremental.merge_labels(stored, batch, f"{state_dir}/rounds/{b}")
-
-        current = table.merge(batch_id, lambda e=edges: e, combine)
-    return current
+        table.merge(
+            batch_id, lambda e=edges, b=batch_id: incremental.merge_labels(table.rows(), e, f"{state_dir}/rounds/{b}")
+        )
+    return table.current()
 
 
 def component_merge_history(
@@ -170,20 +170,22 @@ def component_merge_history(
     """
     state_dir = state_dir or storage.new_state_dir(spark, "merge-history")
     batches = stage_daily(read_table(spark, root, "reposts"), f"{state_dir}/input")
-    table = VersionedTable(spark, f"{state_dir}/labels")
+    table = VersionedTable(spark, f"{state_dir}/labels", fold=incremental.lowest_labels)
     for batch_id in _pending(table, batches, max_batches):
         pairs = repost_graph(_batch(spark, f"{state_dir}/input", batch_id)).select("src", "dst").distinct()
 
-        def combine(labels, pairs, b=batch_id):
+        def changes(pairs=pairs, b=batch_id):
+            labels, rounds = table.rows(), f"{state_dir}/rounds/{b}"
             if labels is None:
-                return incremental.merge_labels(None, pairs, f"{state_dir}/rounds/{b}")
-            mapping = incremental.label_mapping(labels, pairs, f"{state_dir}/rounds/{b}")
+                return incremental.merge_labels(None, pairs, rounds)
+            ends = incremental.end_labels(labels, pairs, rounds)
+            mapping = incremental.label_mapping(ends, pairs, rounds)
             day = F.try_to_date(F.lit(b[:8]), "yyyyMMdd").alias("day")
-            joined = incremental.joined_components(labels, mapping).select(day, "old_component", "component")
+            joined = incremental.joined_components(ends, mapping).select(day, "old_component", "component")
             joined.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/history/{b}")
-            return incremental.relabel(labels, pairs, mapping)
+            return incremental.changed_labels(labels, ends, mapping, rounds)
 
-        table.merge(batch_id, lambda p=pairs: p, combine)
+        table.merge(batch_id, changes)
     folders = [f"{state_dir}/history/{b}" for b in table.merged_batches()[1:]]
     schema = "day date, old_component string, component string"
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -275,16 +275,12 @@ def start_component_labels(
     merges its edges into the stored labels (see
     ``operators.incremental.merge_labels``); a replayed epoch finds its
     version already committed and changes nothing."""
-    table = VersionedTable(stream.sparkSession, f"{state_dir}/labels")
+    table = VersionedTable(stream.sparkSession, f"{state_dir}/labels", fold=incremental.lowest_labels)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         edges = repost_graph(batch)
         batch_id = f"e{epoch_id:012d}"
-        table.merge(
-            batch_id,
-            lambda: edges,
-            lambda stored, e: incremental.merge_labels(stored, e, f"{state_dir}/rounds/{batch_id}"),
-        )
+        table.merge(batch_id, lambda: incremental.merge_labels(table.rows(), edges, f"{state_dir}/rounds/{batch_id}"))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -293,7 +289,7 @@ def start_component_labels(
 
 def current_labels(spark: SparkSession, state_dir: str) -> DataFrame:
     """The labels stored after the last committed micro-batch."""
-    labels = VersionedTable(spark, f"{state_dir}/labels").current()
+    labels = VersionedTable(spark, f"{state_dir}/labels", fold=incremental.lowest_labels).current()
     return labels if labels is not None else spark.createDataFrame([], "v string, component string")
 
 
