@@ -14,7 +14,7 @@ from pathlib import Path
 import pytest
 
 from linkloom.operators import clean
-from linkloom.operators.incremental import upsert_accounts, upsert_reposts
+from linkloom.operators.incremental import lowest_labels, merge_labels, upsert_accounts, upsert_reposts
 from linkloom.plans import incremental
 from linkloom.plans.components import labels as full_labels
 from linkloom.sources.versioned import VersionedTable
@@ -203,3 +203,16 @@ def test_merge_history_equals_union_find_and_grows_only_with_new_days(spark, scr
     for _ in range(2):
         got = rows(incremental.component_merge_history(spark, f"{scratch}/data", state))
         assert set(got) == want and len(want) > 5 and max(got.values()) == 1
+
+
+def test_a_day_stores_only_the_labels_that_it_changes(spark, scratch):
+    def day(*pairs):
+        return spark.createDataFrame(pairs, "src string, dst string")
+
+    table = VersionedTable(spark, f"{scratch}/t", fold=lowest_labels)
+    days = {"d1": day(*((f"c{i}", f"d{i}") for i in range(500))), "d2": day(("b", "c1"), ("c2", "d3"), ("x", "x"))}
+    for b, edges in days.items():
+        table.merge(b, lambda b=b, edges=edges: merge_labels(table.rows(), edges, f"{scratch}/{b}"))
+    changed = {tuple(r) for r in spark.read.parquet(f"{scratch}/t/d-00001-d2").collect()}
+    assert changed == {("b", "b"), ("c1", "b"), ("d1", "b"), ("c3", "c2"), ("d3", "c2"), ("x", "x")}
+    assert table.current().count() == 1002 and table.after("d1").where("v = 'c1'").first()["component"] == "c1"
