@@ -15,6 +15,31 @@ from linkloom.sources import storage
 #: Java regular expression of the white space that separates words.
 SPACE = r"[\x20\x09-\x0D]+"
 
+#: Rows of an Arrow batch that are Python objects at a time.
+ROWS_AT_ONCE = 1000
+
+#: What an operator keeps in a worker process from one task to the next.
+_WORKER_MEMORY: dict = {}
+
+
+def worker_memory() -> dict:
+    """What this worker process remembers between tasks of one operator."""
+    return _WORKER_MEMORY
+
+
+def forget() -> None:
+    """Free what earlier operators left in this worker process, as Spark hands
+    its workers on from job to job."""
+    _WORKER_MEMORY.clear()
+
+
+def columns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The columns of Arrow batches as Python lists of at most ``ROWS_AT_ONCE``
+    rows, so that a batch of long texts is never copied whole."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield [column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns]
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` under the cluster's shared checkpoint folder and read it
@@ -51,9 +76,10 @@ def map_batches(df: DataFrame, schema: str, rows: Callable[..., Iterator[tuple]]
     out_schema = _arrow_schema(spark, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        forget()
+        for values in columns_of(batches):
             pending: list[tuple] = []
-            for row in rows(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
+            for row in rows(*values):
                 pending.append(row)
                 if len(pending) >= 1000:
                     yield _batch(pending, out_schema)
@@ -134,9 +160,10 @@ def map_flat(df: DataFrame, schema: str, parts: Callable[..., Iterator[tuple]],
     out_schema = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        forget()
+        for values in columns_of(batches):
             pending, size = [], 0
-            for part in parts(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
+            for part in parts(*values):
                 pending.append(part)
                 size += len(part[-1])
                 if size >= 200_000:

@@ -17,6 +17,8 @@ from array import array
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from linkloom.llm.common import worker_memory
+
 #: Unicode white space, as the library's split patterns see it.
 _WS = "\t-\r \x85\xa0  -     　"
 
@@ -34,8 +36,6 @@ WORD = re.compile(f"( ?[{_LETTERS}]+)({_MARKS}*)")
 #: Chunks kept in each of the two generations.
 GENERATION = 1_000_000
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
 
 class ChunkEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
@@ -117,6 +117,7 @@ def _packed(ids: list[int]) -> bytes:
 
 def encoder(path: str) -> ChunkEncoder:
     """The encoder of a tokenizer file, one per worker process."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = ChunkEncoder(path)
-    return _ENCODERS[path]
+    encoders = worker_memory()
+    if path not in encoders:
+        encoders[path] = ChunkEncoder(path)
+    return encoders[path]
