@@ -30,7 +30,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -140,8 +139,8 @@ def _is_star_forest(e: DataFrame) -> bool:
 def _run_rounds(spark, state_dir: str, seed, step, converged, max_iter: int, what: str) -> DataFrame:
     """Run ``step`` from ``seed`` to a fixed point, one stored table per round.
 
-    ``step(current, held)`` returns the next state; intermediate results it
-    persists go into ``held`` and are released once the round is written.
+    ``step(current, folder)`` returns the next state; an intermediate result
+    that it reads several times is stored in ``folder``.
     ``converged(previous, latest)`` is the exact fixed-point test, asked only
     when both rounds have the same number of rows.
     Resumes after the last completed round under ``state_dir``; the marker
@@ -161,10 +160,7 @@ def _run_rounds(spark, state_dir: str, seed, step, converged, max_iter: int, wha
     while True:
         if last >= max_iter:
             raise NotConvergedError(f"{what} did not converge within {max_iter} rounds")
-        held: list[DataFrame] = []
-        nxt, n_next = _write_round(step(current, held), state_dir, last + 1)
-        for df in held:
-            df.unpersist()
+        nxt, n_next = _write_round(step(current, f"{state_dir}/within-{last + 1:05d}"), state_dir, last + 1)
         last += 1
         if n_next == n_current and converged(current, nxt):
             storage.write_text(spark, f"{state_dir}/_CONVERGED", str(last))
@@ -221,13 +217,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def _star_round(e: DataFrame, held: list) -> DataFrame:
+def _star_round(e: DataFrame, folder: str) -> DataFrame:
     """One large-star step then one small-star step. The large-star result
-    feeds three branches of the small star, so it is kept for the round
-    instead of being recomputed for each."""
-    large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
-    held.append(large)
-    return _small_star(large)
+    feeds three branches of the small star, so it is stored instead of being
+    recomputed for each. A stored table is read in as many tasks as its size
+    asks for, where a cached one keeps every shuffle partition."""
+    _large_star(e).write.mode("overwrite").parquet(folder)
+    return _small_star(e.sparkSession.read.parquet(folder))
 
 
 def stored_links(edges: DataFrame, state_dir: str) -> DataFrame:
@@ -356,7 +352,7 @@ def hash_to_min_rows(
         spark,
         state_dir,
         seed=lambda: neighborhoods(id_edges),
-        step=lambda state, held: _hash_to_min_step(state),
+        step=lambda state, folder: _hash_to_min_step(state),
         converged=lambda previous, latest: _same_set(previous, latest, ["v", "member"]),
         max_iter=max_iter,
         what="hash-to-min clusters",

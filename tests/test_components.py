@@ -185,3 +185,10 @@ def test_labels_are_read_from_storage_not_joined_by_component(spark, capsys):
     assert {tuple(r) for r in sizes.collect()} == {("a", 3), ("x", 2)}
     sizes.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_a_star_round_reads_a_stored_table_not_a_cached_one(spark, scratch):
+    links = spark.createDataFrame([(i + 1, i) for i in range(40)], "hi bigint, lo bigint")
+    after = graph._star_round(links, f"{scratch}/within")
+    assert after.inputFiles() and all(f"{scratch}/within" in f for f in after.inputFiles())
+    assert "InMemoryTableScan" not in after._jdf.queryExecution().executedPlan().toString()
