@@ -17,19 +17,24 @@ _TWO_32 = 4294967296
 _TWO_31 = 2147483648
 
 
+def _add_character(h: Column, c: Column) -> Column:
+    """The hash after one more character: one code unit, or two above U+FFFF."""
+    above = F.ascii(c) - 65536
+    pair = (h * 31 + 55296 + F.shiftright(above, 10)) * 31 + 56320 + above.bitwiseAND(1023)
+    return F.when(F.octet_length(c) < 4, h * 31 + F.ascii(c)).otherwise(pair).bitwiseAND(F.lit(_TWO_32 - 1))
+
+
 def hash32(key: Column | str) -> Column:
     """Signed 32-bit ``String.hashCode`` of a key column, as ``bigint``.
 
-    UTF-16BE bytes are rendered as hex, four hex digits per code unit, and
-    folded with a higher-order ``aggregate``; everything runs in the JVM.
+    The characters of the key are folded once by a higher-order
+    ``aggregate``, whose last step reads the result as signed; everything
+    runs in the JVM.
     """
     k = F.col(key) if isinstance(key, str) else key
-    units = F.regexp_extract_all(F.hex(F.encode(k, "UTF-16BE")), F.lit("[0-9A-F]{4}"), 0)
-    folded = F.aggregate(
-        units,
+    return F.aggregate(
+        F.split(k, ""),
         F.lit(0).cast("bigint"),
-        lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(_TWO_32)),
-    )
-    return F.when(k.isNull(), F.lit(None).cast("bigint")).otherwise(
-        F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
+        _add_character,
+        lambda h: F.when(h >= _TWO_31, h - _TWO_32).otherwise(h),
     )

@@ -52,6 +52,11 @@ def test_hash32_null_is_null(spark):
     assert spark.createDataFrame([(None,)], "k string").select(hash32("k")).first()[0] is None
 
 
+def test_hash32_folds_a_name_once(spark, capsys):
+    spark.createDataFrame([("ann",)], "k string").select(hash32("k").alias("h")).explain()
+    assert capsys.readouterr().out.split("Scan")[0].count("aggregate(") == 1
+
+
 def test_trim_and_null_rules(spark):
     rows = [(" \tBob Li \r",), (" x ",), (None,), ("\x01\x1f ",), ("a b",)]
     df = spark.createDataFrame(rows, "s string")
