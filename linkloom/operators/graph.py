@@ -209,17 +209,18 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    """Link each vertex and its smaller neighbours to the smallest of them."""
+    """Link each vertex and its smaller neighbours to the smallest of them.
+
+    Links are distinct, so exactly one link of a vertex leads to its smallest
+    neighbour: that one stays, and every other one is moved there."""
     m = lookup_side(_smallest_lower_neighbour(e))
-    spokes = e.join(m, "hi").where(F.col("lo") != F.col("m")).select(
-        F.col("lo").alias("hi"), F.col("m").alias("lo")
-    )
-    return spokes.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
+    moved = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+    return e.join(m, "hi").select(moved.alias("hi"), F.col("m").alias("lo")).distinct()
 
 
 def _star_round(e: DataFrame, folder: str) -> DataFrame:
     """One large-star step then one small-star step. The large-star result
-    feeds three branches of the small star, so it is stored instead of being
+    feeds two branches of the small star, so it is stored instead of being
     recomputed for each. A stored table is read in as many tasks as its size
     asks for, where a cached one keeps every shuffle partition."""
     _large_star(e).write.mode("overwrite").parquet(folder)
@@ -260,8 +261,8 @@ def vertex_ids(edges: DataFrame, state_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def to_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """Edges ``(src, dst)`` rewritten to dictionary ids."""
+def to_ids(edges: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """Edges ``(src, dst)`` rewritten to dictionary ids; integer keys need no dictionary."""
     if dict(edges.dtypes)["src"] in _INTEGRAL_TYPES:
         return edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
     src = ids.select(F.col("v").alias("src"), F.col("id").alias("src_id"))
@@ -346,7 +347,8 @@ def hash_to_min_rows(
     spark = edges.sparkSession
     state_dir = state_dir or storage.new_state_dir(spark, "clusters")
     edges = stored_links(edges, state_dir)
-    ids = vertex_ids(edges, state_dir)
+    key_type = dict(edges.dtypes)["src"]
+    ids = None if key_type in _INTEGRAL_TYPES else vertex_ids(edges, state_dir)
     id_edges = to_ids(edges, ids)
     rows = _run_rounds(
         spark,
@@ -357,8 +359,7 @@ def hash_to_min_rows(
         max_iter=max_iter,
         what="hash-to-min clusters",
     )
-    if dict(edges.dtypes)["src"] in _INTEGRAL_TYPES:
-        key_type = dict(edges.dtypes)["src"]
+    if ids is None:
         return rows.select(F.col("v").cast(key_type).alias("v"), F.col("member").cast(key_type).alias("member"))
     decoded = from_ids(rows.withColumnRenamed("v", "vid").withColumnRenamed("member", "mid"), ids, ["vid", "mid"])
     return decoded.select(F.col("vid").alias("v"), F.col("mid").alias("member"))

@@ -156,6 +156,15 @@ FROM c JOIN m USING (component)
 HASH_TO_MIN_CLUSTERS_SQL = clusters_sql(key)
 
 
+def numbered_graph(spark: SparkSession, root: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The repost graph with ids for its keys, and the dictionary ``(v, id)``.
+    Ids increase with the key, so labels and clusters are the same on either."""
+    edges = repost_graph(read_table(spark, root, "reposts")).select("src", "dst")
+    edges = graph.stored_links(edges, state_dir)
+    ids = graph.vertex_ids(edges, state_dir)
+    return graph.to_ids(edges, ids), ids
+
+
 def cluster_membership(spark: SparkSession, root: str) -> DataFrame:
     """Stored clusters expanded to one label per member of a root cluster."""
     return graph.cluster_membership(clusters(spark, root))
@@ -167,11 +176,20 @@ CLUSTER_MEMBERSHIP_SQL = components_sql(f"SELECT * FROM ({_graph_sql()}) WHERE s
 def component_agreement_check(spark: SparkSession, root: str) -> DataFrame:
     """Keys on which connected components and converged clusters disagree;
     the correct result is empty."""
-    cc = labels(spark, root).withColumnRenamed("component", "cc_component")
-    membership = graph.cluster_membership(clusters(spark, root)).withColumnRenamed(
-        "component", "cluster_component"
-    )
-    return cc.join(membership, "v").where(F.col("cc_component") != F.col("cluster_component"))
+    state_dir = storage.new_state_dir(spark, "agreement")
+    links, ids = numbered_graph(spark, root, state_dir)
+    return disagreements(storage.write_once(links, f"{state_dir}/numbered"), ids, state_dir)
+
+
+def disagreements(links: DataFrame, ids: DataFrame, state_dir: str) -> DataFrame:
+    """Run both component methods on a numbered graph and return the vertices
+    that they label differently, as keys."""
+    cc = graph.connected_components(links, f"{state_dir}/components").withColumnRenamed("component", "cc_component")
+    clustered = graph.hash_to_min_clusters(links, f"{state_dir}/clusters")
+    membership = graph.cluster_membership(clustered).withColumnRenamed("component", "cluster_component")
+    found = cc.join(membership, "v").where(F.col("cc_component") != F.col("cluster_component"))
+    columns = ["v", "cc_component", "cluster_component"]
+    return graph.from_ids(storage.write_once(found, f"{state_dir}/found"), ids, columns).select(*columns)
 
 
 COMPONENT_AGREEMENT_CHECK_SQL = (

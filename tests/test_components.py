@@ -192,3 +192,22 @@ def test_a_star_round_reads_a_stored_table_not_a_cached_one(spark, scratch):
     after = graph._star_round(links, f"{scratch}/within")
     assert after.inputFiles() and all(f"{scratch}/within" in f for f in after.inputFiles())
     assert "InMemoryTableScan" not in after._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_small_star_step_looks_up_smallest_neighbours_once(spark, scratch):
+    links = spark.createDataFrame([(3, 1), (3, 2), (5, 4)], "hi bigint, lo bigint")
+    after = graph._small_star(links)
+    assert sorted(map(tuple, after.collect())) == [(2, 1), (3, 1), (5, 4)]
+    assert after._jdf.queryExecution().optimizedPlan().toString().count("min(lo") == 1
+
+
+def test_disagreements_name_the_accounts(spark, scratch, monkeypatch):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y"), ("z", "z")], "src string, dst string")
+    ids = graph.vertex_ids(edges, scratch)
+    links = graph.to_ids(edges, ids)
+    assert components.disagreements(links, ids, f"{scratch}/right").collect() == []
+    number = {r.v: r.id for r in ids.collect()}
+    wrong = spark.createDataFrame([(number["c"], number["x"]), (number["y"], number["x"])], "v bigint, component bigint")
+    monkeypatch.setattr(graph, "cluster_membership", lambda clusters: wrong)
+    found = components.disagreements(links, ids, f"{scratch}/wrong").collect()
+    assert [tuple(r) for r in found] == [("c", "a", "x")]
