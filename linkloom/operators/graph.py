@@ -187,6 +187,12 @@ def repeat_rounds(spark, state_dir: str, seed, step, finished) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _hashed(lookup: DataFrame) -> DataFrame:
+    """Join by a hash table of this side, which has one row per key. A sorted join
+    would hold all rows of a giant component's root in the memory of one task."""
+    return lookup.hint("shuffle_hash")
+
+
 def _star_seed(edges: DataFrame) -> DataFrame:
     """Distinct loop-free links stored as ``(hi, lo)`` with ``hi > lo``."""
     return (
@@ -204,7 +210,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     """Link every vertex to the smallest neighbour of each smaller neighbour:
     each edge ``(hi, lo)`` becomes ``(hi, m(lo))``, where ``m(u)`` is the
     smallest of ``u`` and its neighbours."""
-    m = lookup_side(_smallest_lower_neighbour(e).withColumnRenamed("hi", "lo"))
+    m = _hashed(lookup_side(_smallest_lower_neighbour(e).withColumnRenamed("hi", "lo")))
     return e.join(m, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
@@ -213,7 +219,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
     Links are distinct, so exactly one link of a vertex leads to its smallest
     neighbour: that one stays, and every other one is moved there."""
-    m = lookup_side(_smallest_lower_neighbour(e))
+    m = _hashed(lookup_side(_smallest_lower_neighbour(e)))
     moved = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
     return e.join(m, "hi").select(moved.alias("hi"), F.col("m").alias("lo")).distinct()
 
@@ -276,7 +282,7 @@ def from_ids(rows: DataFrame, ids: DataFrame, columns) -> DataFrame:
     """Replace id columns of ``rows`` by the keys they stand for."""
     for c in columns:
         mapping = ids.select(F.col("id").alias(c), F.col("v").alias(f"_{c}_key"))
-        rows = rows.join(mapping, c).drop(c).withColumnRenamed(f"_{c}_key", c)
+        rows = rows.join(_hashed(mapping), c).drop(c).withColumnRenamed(f"_{c}_key", c)
     return rows
 
 
@@ -320,19 +326,26 @@ def connected_components(
 # --------------------------------------------------------------------------
 
 
+def _both_ways(state: DataFrame) -> DataFrame:
+    """Each link ``(v, member)`` in both directions, a vertex's link to itself once."""
+    there = F.struct("v", "member")
+    back = F.struct(F.col("member").alias("v"), F.col("v").alias("member"))
+    return state.select(F.inline(F.when(F.col("v") == F.col("member"), F.array(there)).otherwise(F.array(there, back))))
+
+
 def _hash_to_min_step(state: DataFrame) -> DataFrame:
     """Each vertex sends its cluster to the cluster's minimum and that
-    minimum to every member; the new cluster is the union received."""
-    lo = lookup_side(state.groupBy("v").agg(F.min("member").alias("lo")))
-    sent = state.join(lo, "v").select(
-        F.inline(
-            F.array(
-                F.struct(F.col("lo").alias("v"), F.col("member").alias("member")),
-                F.struct(F.col("member").alias("v"), F.col("lo").alias("member")),
-            )
-        )
-    )
-    return sent.distinct()
+    minimum to every member; the new cluster is the union received.
+
+    Whatever is sent goes both ways, so clusters are symmetric, and a state
+    holds each pair once, as ``(v, member)`` with ``v`` not larger. The members of a
+    giant cluster only stream through the task that joins them: nothing is sorted
+    there, and repeats are removed after the shuffle.
+    """
+    rows = _both_ways(state)
+    lo = _hashed(lookup_side(rows.groupBy("v").agg(F.min("member").alias("lo"))))
+    sent = rows.join(lo, "v").select(F.col("lo").alias("v"), "member")
+    return sent.repartition("v", "member").distinct()
 
 
 def hash_to_min_rows(
@@ -353,16 +366,16 @@ def hash_to_min_rows(
     rows = _run_rounds(
         spark,
         state_dir,
-        seed=lambda: neighborhoods(id_edges),
+        seed=lambda: neighborhoods(id_edges).where(F.col("v") <= F.col("member")),
         step=lambda state, folder: _hash_to_min_step(state),
         converged=lambda previous, latest: _same_set(previous, latest, ["v", "member"]),
         max_iter=max_iter,
         what="hash-to-min clusters",
     )
     if ids is None:
+        rows = _both_ways(rows)
         return rows.select(F.col("v").cast(key_type).alias("v"), F.col("member").cast(key_type).alias("member"))
-    decoded = from_ids(rows.withColumnRenamed("v", "vid").withColumnRenamed("member", "mid"), ids, ["vid", "mid"])
-    return decoded.select(F.col("vid").alias("v"), F.col("mid").alias("member"))
+    return _both_ways(from_ids(rows, ids, ["v", "member"]))
 
 
 def hash_to_min_clusters(

@@ -51,6 +51,11 @@ def test_component_rounds_split_the_hot_vertex(eager_splits, links):
     assert n_split_joins(graph._hash_to_min_step(links.select(F.col("lo").alias("v"), F.col("hi").alias("member")))) == 1
 
 
+def test_a_giant_cluster_is_not_sorted_for_its_join(eager_splits, links):
+    step = graph._hash_to_min_step(links.select(F.col("lo").alias("v"), F.col("hi").alias("member")))
+    assert "SortMergeJoin" not in step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_component_edges_split_the_giant_component(eager_splits, links):
     edges = links.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
     labels = graph.graph_vertices(edges).select("v", F.when(F.col("v") % 2 == 0, 0).otherwise(F.col("v")).alias("component"))
