@@ -24,6 +24,10 @@ components, whether the round is already a forest of stars around each
 component's smallest vertex (the fixed point, found without waiting for a
 repeated round); for Hash-to-Min, whether the two rounds are equal as sets.
 A run that has not converged after ``max_iter`` rounds fails.
+
+Long chains keep a few vertices moving for many rounds after all others have
+found their root. Once a round hardly removes links, the settled leaves are
+therefore set aside, and later rounds work on what still moves.
 """
 
 from __future__ import annotations
@@ -136,9 +140,55 @@ def _is_star_forest(e: DataFrame) -> bool:
     return per_vertex.where((F.col("h") > 1) | ((F.col("h") == 1) & (F.col("l") == 1))).isEmpty()
 
 
-def _run_rounds(spark, state_dir: str, seed, step, converged, max_iter: int, what: str) -> DataFrame:
+#: Leaves are set aside when a round keeps at least this share of the links.
+SLOW_ROUND = 0.85
+
+#: With fewer links, the extra jobs cost more than the smaller rounds save.
+LINKS_WORTH_SPLITTING = 100_000
+
+
+def _set_leaves_aside(links: DataFrame, low: str, high: str, state_dir: str, r: int) -> tuple[DataFrame, int]:
+    """Split the links of round ``r`` into leaves, stored once for the run, and the rest.
+
+    A leaf has one link, to a smaller vertex. It follows that vertex wherever it
+    goes and is never the smallest of its component, so no round needs it.
+    """
+    spark = links.sparkSession
+    ends = links.select(F.col(high).alias(high), F.col(low).alias("other")).unionByName(
+        links.select(F.col(low).alias(high), F.lit(None).cast("bigint").alias("other"))
+    )
+    per_vertex = ends.groupBy(high).agg(F.count(F.lit(1)).alias("n"), F.min("other").alias(low))
+    leaf = (F.col("n") == 1) & F.col(low).isNotNull()
+    per_vertex.where(leaf).select(low, high).write.mode("overwrite").parquet(f"{state_dir}/leaves-{r:05d}")
+    leaves = spark.read.parquet(f"{state_dir}/leaves-{r:05d}")
+    path = f"{state_dir}/rest-{r:05d}"
+    links.join(leaves.select(high), high, "left_anti").select(*links.columns).write.mode("overwrite").parquet(path)
+    rest = spark.read.parquet(path)
+    return rest, rest.count()
+
+
+def _with_leaves(links: DataFrame, low: str, high: str, state_dir: str) -> DataFrame:
+    """Final links, those of the leaves set aside included: each leaf is linked
+    to the root that its vertex has found."""
+    spark = links.sparkSession
+    stored = [n for n in storage.list_children(spark, state_dir) if n.startswith("rest-")]
+    done = [n for n in stored if storage.is_complete(spark, f"{state_dir}/{n}")]
+    if not done:
+        return links
+    leaves = spark.read.parquet(f"{state_dir}/{done[0].replace('rest', 'leaves')}")
+    moved = links.where(F.col(low) != F.col(high)).select(F.col(high).alias(low), F.col(low).alias("_root"))
+    followed = leaves.join(moved, low, "left").select(F.coalesce("_root", low).alias(low), high)
+    return links.unionByName(followed)
+
+
+def _run_rounds(
+    spark, state_dir: str, seed, step, converged, max_iter: int, what: str, low: str = "lo", high: str = "hi"
+) -> DataFrame:
     """Run ``step`` from ``seed`` to a fixed point, one stored table per round.
 
+    The state is a table of distinct links from the vertex ``high`` to the
+    vertex ``low``, which is not larger. Returned are the final links.
+
     ``step(current, folder)`` returns the next state; an intermediate result
     that it reads several times is stored in ``folder``.
     ``converged(previous, latest)`` is the exact fixed-point test, asked only
@@ -148,15 +198,17 @@ def _run_rounds(spark, state_dir: str, seed, step, converged, max_iter: int, wha
     """
     done = storage.read_text(spark, f"{state_dir}/_CONVERGED")
     if done is not None:
-        return spark.read.parquet(_round_path(state_dir, int(done)))
+        return _with_leaves(spark.read.parquet(_round_path(state_dir, int(done))), low, high, state_dir)
     last = _last_complete_round(spark, state_dir)
     if last is None:
         current, n_current = _write_round(seed(), state_dir, 0)
         last = 0
     else:
-        current = spark.read.parquet(_round_path(state_dir, last))
+        rest = f"{state_dir}/rest-{last:05d}"
+        current = spark.read.parquet(rest if storage.is_complete(spark, rest) else _round_path(state_dir, last))
         n_current = current.count()
         LOG.info("%s: resuming after round %d", what, last)
+    settled = any(n.startswith("rest-") for n in storage.list_children(spark, state_dir))
     while True:
         if last >= max_iter:
             raise NotConvergedError(f"{what} did not converge within {max_iter} rounds")
@@ -165,7 +217,11 @@ def _run_rounds(spark, state_dir: str, seed, step, converged, max_iter: int, wha
         if n_next == n_current and converged(current, nxt):
             storage.write_text(spark, f"{state_dir}/_CONVERGED", str(last))
             LOG.info("%s: converged after %d rounds", what, last)
-            return nxt
+            return _with_leaves(nxt, low, high, state_dir)
+        slow = last > 2 and SLOW_ROUND * n_current <= n_next <= n_current
+        if slow and not settled and n_next >= LINKS_WORTH_SPLITTING:
+            nxt, n_next = _set_leaves_aside(nxt, low, high, state_dir, last)
+            settled = True
         current, n_current = nxt, n_next
 
 
@@ -371,6 +427,8 @@ def hash_to_min_rows(
         converged=lambda previous, latest: _same_set(previous, latest, ["v", "member"]),
         max_iter=max_iter,
         what="hash-to-min clusters",
+        low="v",
+        high="member",
     )
     if ids is None:
         rows = _both_ways(rows)

@@ -211,3 +211,34 @@ def test_disagreements_name_the_accounts(spark, scratch, monkeypatch):
     monkeypatch.setattr(graph, "cluster_membership", lambda clusters: wrong)
     found = components.disagreements(links, ids, f"{scratch}/wrong").collect()
     assert [tuple(r) for r in found] == [("c", "a", "x")]
+
+
+def test_settled_leaves_leave_the_rounds(spark, scratch, monkeypatch):
+    """A star is done at once; a long scrambled chain on it keeps only its own
+    vertices in the rounds, also when the run is stopped and resumed."""
+    monkeypatch.setattr(graph, "LINKS_WORTH_SPLITTING", 1000)
+    star = [(0, 10_000 + i) for i in range(2000)]
+    places = [1 + i * 337 % 997 for i in range(600)]
+    df = edge_df(spark, star + [(10_000, places[0]), *zip(places, places[1:])], "bigint")
+    expected = dict.fromkeys({v for edge in star for v in edge} | set(places), 0)
+
+    def clusters(df, state, **limit):
+        return graph.cluster_membership(graph.hash_to_min_clusters(df, state, **limit))
+
+    for name, method in {"stars": graph.connected_components, "clusters": clusters}.items():
+        state = f"{scratch}/{name}"
+        with pytest.raises(graph.NotConvergedError):
+            method(df, state, max_iter=4)
+        assert labels_of(method(df, state)) == expected
+        assert labels_of(method(df, state)) == expected
+        last = graph._last_complete_round(spark, state)
+        assert spark.read.parquet(graph._round_path(state, last)).count() < 700
+
+
+def test_a_round_may_have_leaves_only(spark, scratch):
+    """Nothing is left to do then, and every leaf keeps its root."""
+    spark.createDataFrame([(5, 1), (7, 1)], "hi bigint, lo bigint").write.parquet(f"{scratch}/links")
+    rest, n = graph._set_leaves_aside(spark.read.parquet(f"{scratch}/links"), "lo", "hi", scratch, 3)
+    latest, n_latest = graph._write_round(graph._star_round(rest, f"{scratch}/within"), scratch, 4)
+    assert n == n_latest == 0 and graph._is_star_forest(latest)
+    assert {tuple(r) for r in graph._with_leaves(latest, "lo", "hi", scratch).select("hi", "lo").collect()} == {(5, 1), (7, 1)}
